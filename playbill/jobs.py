@@ -314,6 +314,33 @@ def warehouse_reload(spark, source_dir):
     return R.read_table(spark, root, "fct_performances", load_id)
 
 
+# -------------------------------------------------------------- streaming
+
+
+def stream_fact_performances(spark, source_dir):
+    """Runs the fact stream over the ranges that have arrived; returns the stored fact."""
+    from playbill.streaming import performances as SP
+
+    root = f"{store_root(spark, source_dir)}/streams/fact"
+    ranges = SP.range_stream(spark, f"{source_dir.rstrip('/')}/performance_ranges.parquet*")
+    query = SP.start_fact_stream(
+        _w(spark, source_dir), ranges, f"{root}/fct_performances", f"{root}/_checkpoint", f"{root}/_static"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/fct_performances")
+
+
+def stream_daily_performance_counts(spark, source_dir):
+    """Runs the per-day count stream over the ranges that have arrived; returns the stored counts."""
+    from playbill.streaming import performances as SP
+
+    root = f"{store_root(spark, source_dir)}/streams/daily"
+    ranges = SP.range_stream(spark, f"{source_dir.rstrip('/')}/performance_ranges.parquet*")
+    query = SP.start_daily_count_stream(_w(spark, source_dir), ranges, root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return SP.read_daily_counts(spark, root)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -99,16 +99,26 @@ def range_core(ranges: DataFrame) -> DataFrame:
     distinct before the join spreads a show with very many ranges over all
     partitions, and the partial aggregation drops repeats before the shuffle.
     """
-    return (
-        ranges.where(F.col("sid").isNotNull())
-        .select(
-            D.convert_zone(D.parse_datetime_text("start_at")).alias("PerformanceRangeStartDateTime"),
-            D.repair_date_text("repeat_until").alias("PerformanceRangeEndDate"),
-            F.col("venue_id").alias("VenueId"),
-            F.when(F.col("venue_id").isNull(), F.col("venue")).alias("VenueNameRaw"),
-            F.col("sid").alias("ShowId"),
-        )
-        .distinct()
+    return clean_range_columns(ranges).distinct()
+
+
+RANGE_CORE_COLUMNS = [
+    "PerformanceRangeStartDateTime",
+    "PerformanceRangeEndDate",
+    "VenueId",
+    "VenueNameRaw",
+    "ShowId",
+]
+
+
+def clean_range_columns(ranges: DataFrame) -> DataFrame:
+    """Range columns after date repair and zone conversion, repeats not yet removed."""
+    return ranges.where(F.col("sid").isNotNull()).select(
+        D.convert_zone(D.parse_datetime_text("start_at")).alias("PerformanceRangeStartDateTime"),
+        D.repair_date_text("repeat_until").alias("PerformanceRangeEndDate"),
+        F.col("venue_id").alias("VenueId"),
+        F.when(F.col("venue_id").isNull(), F.col("venue")).alias("VenueNameRaw"),
+        F.col("sid").alias("ShowId"),
     )
 
 
