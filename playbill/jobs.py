@@ -314,6 +314,15 @@ def warehouse_reload(spark, source_dir):
     return R.read_table(spark, root, "fct_performances", load_id)
 
 
+def incremental_reload(spark, source_dir):
+    """Merges changed shows and members into the stored warehouse; returns the stored fact."""
+    from playbill.plans.incremental import incremental_reload as merge
+
+    root = store_root(spark, source_dir)
+    load_id = merge(_w(spark, source_dir), root)
+    return R.read_table(spark, root, "fct_performances", load_id)
+
+
 # -------------------------------------------------------------- streaming
 
 

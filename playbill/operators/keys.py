@@ -57,6 +57,31 @@ def dense_keys(
     )
 
 
+def extend_keys(
+    existing: DataFrame,
+    current: DataFrame,
+    natural: Sequence[str],
+    key_col: str,
+) -> DataFrame:
+    """Keys for ``current`` rows that keep the key of a matching ``existing`` row.
+
+    Rows whose natural key is new get fresh keys after the largest existing
+    key, densely in natural-key order. Used by incremental loads, where fact
+    rows that are not rewritten still point at the old keys.
+    """
+    natural = list(natural)
+    cur = current.alias("c")
+    old = existing.select(key_col, *natural).alias("o")
+    # Null-safe on the natural key, so that a member with a missing part keeps its key too.
+    cond = [F.col(f"c.{c}").eqNullSafe(F.col(f"o.{c}")) for c in natural]
+    kept = cur.join(old, cond).select(
+        F.col(f"o.{key_col}").alias(key_col), *[F.col(f"c.{c}").alias(c) for c in current.columns]
+    )
+    fresh = cur.join(old, cond, "left_anti").select(*[F.col(f"c.{c}").alias(c) for c in current.columns])
+    top = existing.agg(F.max(key_col).alias("m")).first()["m"] or 0
+    return kept.unionByName(dense_keys(fresh, natural, key_col, first_key=int(top) + 1))
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,

@@ -111,17 +111,24 @@ DIM_SOCIETY_SCHEMA = T.StructType([
 
 def dim_society(spark: SparkSession, societies: DataFrame) -> DataFrame:
     """Three sentinel members, then every curated society keyed in id order."""
-    sentinels = spark.createDataFrame(
+    keyed = dense_keys(society_members(societies), ["SocietyId"], "SocietyKey", first_key=len(SOCIETY_SENTINELS) + 1)
+    return society_sentinels(spark).unionByName(keyed)
+
+
+def society_sentinels(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
         [(k, i, n, s, SOCIETY_NO_COLLEGE) for k, i, n, s in SOCIETY_SENTINELS], DIM_SOCIETY_SCHEMA
     )
-    curated = E.extract_societies(societies).select(
+
+
+def society_members(societies: DataFrame) -> DataFrame:
+    """Curated societies as dimension members, without keys."""
+    return E.extract_societies(societies).select(
         "SocietyId",
         "SocietyName",
         "SocietyNameShort",
         F.coalesce("SocietyAffiliatedCollege", F.lit(SOCIETY_NO_COLLEGE)).alias("SocietyAffiliatedCollege"),
     )
-    keyed = dense_keys(curated, ["SocietyId"], "SocietyKey", first_key=len(SOCIETY_SENTINELS) + 1)
-    return sentinels.unionByName(keyed)
 
 
 def combo_keys(shows: DataFrame) -> DataFrame:
@@ -130,18 +137,25 @@ def combo_keys(shows: DataFrame) -> DataFrame:
     ``[]`` always has key 1, whether or not a show uses it; the other lists are
     keyed densely from 2 in text order. Identity is textual.
     """
-    spark = shows.sparkSession
-    lists = (
+    keyed = dense_keys(combo_lists(shows), ["SocietyComboValueRaw"], "SocietyComboKey",
+                       first_key=EMPTY_LIST_COMBO_KEY + 1)
+    return empty_combo(shows.sparkSession).unionByName(keyed).select("SocietyComboValueRaw", "SocietyComboKey")
+
+
+def empty_combo(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [(EMPTY_LIST_COMBO_KEY, EMPTY_LIST)], "SocietyComboKey long, SocietyComboValueRaw string"
+    )
+
+
+def combo_lists(shows: DataFrame) -> DataFrame:
+    """Distinct non-empty cleaned lists of published shows, without keys."""
+    return (
         E.authorised_shows(shows)
         .select(X.clean_json_list("socs_list").alias("SocietyComboValueRaw"))
         .where(F.col("SocietyComboValueRaw").isNotNull() & (F.col("SocietyComboValueRaw") != EMPTY_LIST))
         .distinct()
     )
-    keyed = dense_keys(lists, ["SocietyComboValueRaw"], "SocietyComboKey", first_key=EMPTY_LIST_COMBO_KEY + 1)
-    empty = spark.createDataFrame(
-        [(EMPTY_LIST_COMBO_KEY, EMPTY_LIST)], "SocietyComboKey long, SocietyComboValueRaw string"
-    )
-    return empty.unionByName(keyed).select("SocietyComboValueRaw", "SocietyComboKey")
 
 
 def society_combos(keys: DataFrame) -> DataFrame:
@@ -215,8 +229,13 @@ FREETEXT_VENUE_KEY = 1
 
 def dim_venue(spark: SparkSession, venues: DataFrame) -> DataFrame:
     """One sentinel for typed-in venues, then every curated venue keyed in id order."""
+    keyed = dense_keys(venue_members(venues), ["VenueId"], "VenueKey", first_key=FREETEXT_VENUE_KEY + 1)
+    return venue_sentinel(spark).unionByName(keyed)
+
+
+def venue_sentinel(spark: SparkSession) -> DataFrame:
     k, i, name, short, college, lat, lon = VENUE_SENTINEL
-    sentinel = spark.range(1).select(
+    return spark.range(1).select(
         F.lit(k).cast("long").alias("VenueKey"),
         F.lit(i).cast("long").alias("VenueId"),
         F.lit(name).alias("VenueName"),
@@ -225,7 +244,11 @@ def dim_venue(spark: SparkSession, venues: DataFrame) -> DataFrame:
         F.lit(lat).cast(E.LATITUDE_TYPE).alias("VenueLatitude"),
         F.lit(lon).cast(E.LONGITUDE_TYPE).alias("VenueLongitude"),
     )
-    curated = E.extract_venues(venues).select(
+
+
+def venue_members(venues: DataFrame) -> DataFrame:
+    """Curated venues as dimension members, without keys."""
+    return E.extract_venues(venues).select(
         "VenueId",
         "VenueName",
         F.coalesce("VenueNameShort", F.substring("VenueName", 1, VENUE_SHORT_NAME_LENGTH)).alias("VenueNameShort"),
@@ -233,7 +256,6 @@ def dim_venue(spark: SparkSession, venues: DataFrame) -> DataFrame:
         "VenueLatitude",
         "VenueLongitude",
     )
-    return sentinel.unionByName(dense_keys(curated, ["VenueId"], "VenueKey", first_key=FREETEXT_VENUE_KEY + 1))
 
 
 # ---------------------------------------------------------------------- story
@@ -251,11 +273,15 @@ def clean_story_triple(shows: DataFrame) -> DataFrame:
 
 def dim_story(shows: DataFrame) -> DataFrame:
     """Distinct cleaned stories of published shows, keyed in (author, title) order."""
-    stories = clean_story_triple(shows).select("StoryName", "StoryAuthor", "StoryType").distinct()
-    keyed = dense_keys(stories, ["StoryAuthor", "StoryName", "StoryType"], "StoryKey")
+    keyed = dense_keys(story_members(shows), ["StoryAuthor", "StoryName", "StoryType"], "StoryKey")
     return keyed.select("StoryKey", "StoryName", "StoryAuthor", "StoryType")
 
 
+def story_members(shows: DataFrame) -> DataFrame:
+    """Distinct cleaned stories of published shows, without keys."""
+    return clean_story_triple(shows).select("StoryName", "StoryAuthor", "StoryType").distinct()
+
+
 def story_key_map(shows: DataFrame, dim_st: DataFrame) -> DataFrame:
     """Every distinct raw triple of published shows with the key of its cleaned story."""
     cleaned = E.clean_stories(E.distinct_stories(shows)).alias("c")

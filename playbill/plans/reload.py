@@ -25,11 +25,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playbill.plans import extract as E
 from playbill.plans import quality as Q
 from playbill.plans.warehouse import Warehouse
 from playbill.sources.io import full_refresh
 
 MARKER = "_published"
+# Tables that later incremental loads compare against.
+DIGESTS = "show_digests"
+COMBO_KEYS = "society_combo_keys"
 
 # Stored table name -> Warehouse attribute holding its rows.
 STORED_TABLES = {
@@ -99,16 +103,40 @@ LoadRejected = Q.LoadRejected
 
 def reload_warehouse(w: Warehouse, root: str) -> str:
     """Rebuilds every dimension, the bridge and the fact from ``w``'s sources; returns the load id."""
-    spark = w.spark
     check_inputs(w)
-    load_id = new_load_id()
+    return publish(w, root, w.fact)
+
+
+def _hash_sum(cols) -> F.Column:
+    # Order-independent digest of a multiset of rows: the sum of row hashes.
+    return F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))
+
+
+def show_digests(w: Warehouse) -> DataFrame:
+    """(ShowId, Digest) over everything a show's fact rows depend on."""
+    shows = w.shows.select(F.col("id").alias("ShowId"), F.xxhash64(*w.shows.columns).alias("_h"))
+    ranges = E.range_core(w.ranges).groupBy("ShowId").agg(_hash_sum(E.RANGE_CORE_COLUMNS).alias("_r"))
+    credits = w.credits.groupBy(F.col("sid").alias("ShowId")).agg(_hash_sum(w.credits.columns).alias("_c"))
+    return (
+        shows.join(ranges, "ShowId", "left")
+        .join(credits, "ShowId", "left")
+        .select("ShowId", F.xxhash64("_h", "_r", "_c").alias("Digest"))
+    )
+
+
+def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None) -> str:
+    """Writes a complete load around ``fact`` and marks it published once every table is in place."""
+    spark = w.spark
+    load_id = load_id or new_load_id()
     base = f"{_loads(root)}/{load_id}"
     # The fact is staged first and checked from storage, so it is computed once.
-    full_refresh(w.fact, f"{base}/fct_performances")
+    full_refresh(fact, f"{base}/fct_performances")
     check_fact(spark, f"{base}/fct_performances")
     for table, attr in STORED_TABLES.items():
         if table != "fct_performances":
             full_refresh(getattr(w, attr), f"{base}/{table}")
+    full_refresh(show_digests(w), f"{base}/{DIGESTS}")
+    full_refresh(w.combo_keys, f"{base}/{COMBO_KEYS}")
     marker = spark.range(1).select(F.lit(load_id).alias("load_id"), F.current_timestamp().alias("published_at"))
     marker.coalesce(1).write.mode("overwrite").parquet(f"{base}/{MARKER}")
     return load_id
