@@ -63,14 +63,16 @@ def shows_by_category_and_year(w) -> DataFrame:
 
 
 def term_days(terms: DataFrame) -> DataFrame:
-    """(PerformanceDate, AcademicTermNameAndYear) for every day of every named period."""
+    """(PerformanceDate, AcademicTermNameAndYear) for every day of every distinct period row.
+
+    Identical period rows count once; distinct rows that overlap (even under
+    the same name) each claim their days.
+    """
     from playbill.operators.ranges import interval_days
 
-    t = E.extract_terms(terms)
-    return (
-        interval_days(t, "TermStartDate", "TermEndDate", "PerformanceDate")
-        .select("PerformanceDate", F.col("TermNameAndYear").alias("AcademicTermNameAndYear"))
-        .distinct()
+    t = E.extract_terms(terms.distinct())
+    return interval_days(t, "TermStartDate", "TermEndDate", "PerformanceDate").select(
+        "PerformanceDate", F.col("TermNameAndYear").alias("AcademicTermNameAndYear")
     )
 
 
@@ -148,8 +150,8 @@ def measure_summary(w) -> DataFrame:
         F.max("CountOfBand").alias("band"),
     )
     measures = per_show.groupBy("AcademicYearNum").agg(
-        F.avg("mn").cast("double").alias("AvgMinPrice"),
-        F.avg("mx").cast("double").alias("AvgMaxPrice"),
+        F.avg(F.col("mn").cast("double")).alias("AvgMinPrice"),
+        F.avg(F.col("mx").cast("double")).alias("AvgMaxPrice"),
         F.min("mn").alias("LowestPrice"),
         F.max("mx").alias("HighestPrice"),
         F.sum("cast").cast("long").alias("TotalCast"),
@@ -220,8 +222,8 @@ def price_summary_by_category(w) -> DataFrame:
         F.count(F.lit(1)).alias("Shows"),
         F.count("MinTicketPrice_GBP").alias("PricedShows"),
         F.count_if(F.col("MinTicketPrice_GBP") == 0).alias("FreeShows"),
-        F.avg("MinTicketPrice_GBP").cast("double").alias("AvgMinPrice"),
-        F.avg("MaxTicketPrice_GBP").cast("double").alias("AvgMaxPrice"),
+        F.avg(F.col("MinTicketPrice_GBP").cast("double")).alias("AvgMinPrice"),
+        F.avg(F.col("MaxTicketPrice_GBP").cast("double")).alias("AvgMaxPrice"),
     )
     median = lower_median(shows, "StoryType", "MaxTicketPrice_GBP", "MedianMaxPrice")
     return summary.join(median, "StoryType", "left").select(

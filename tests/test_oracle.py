@@ -6,7 +6,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from playbill import jobs
+from playbill import Warehouse, jobs
+from playbill.plans import quality as Q
 from playbill.plans.oracle import oracle_queries
 from playbill.sources.schemas import SOURCES
 
@@ -47,7 +48,13 @@ def duck(source_dir):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, duck, source_dir, name):
-    got = getattr(jobs, name)(spark, source_dir)
+    try:
+        got = getattr(jobs, name)(spark, source_dir)
+    except Q.LoadRejected:
+        # A load may only refuse sources that break a constraint.
+        w = Warehouse(spark, source_dir)
+        assert Q.load_violations(w).count() + Q.grain_collisions(w.expanded).count() > 0, name
+        return
     want = duck.execute(ORACLES[name])
     want_cols = [d[0] for d in want.description]
     assert got.columns == want_cols, name
