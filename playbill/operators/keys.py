@@ -82,6 +82,27 @@ def extend_keys(
     return kept.unionByName(dense_keys(fresh, natural, key_col, first_key=int(top) + 1))
 
 
+def join_splitting_hot_key(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot_value,
+    how: str = "inner",
+) -> DataFrame:
+    """Equi-join on ``key`` that keeps one known hot key value out of the shuffle.
+
+    Rows of ``left`` whose key is ``hot_value`` meet a broadcast of the
+    ``right`` rows for that single value (a set bounded by what one key can
+    hold on the right, such as one member or the members of one list); all
+    other rows join as usual. A key holding a third of ``left`` therefore never
+    lands in one shuffle partition.
+    """
+    is_hot = F.col(key) == F.lit(hot_value)
+    cold = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot | F.col(key).isNull()), key, how)
+    hot = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
+    return cold.unionByName(hot)
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.functions import text as X
+from playbill.operators.keys import join_splitting_hot_key
 from playbill.operators.ranges import expand_days, usable_day_count
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
@@ -109,7 +110,8 @@ def show_attributes(
     ).select("ShowId", "StoryKey", F.col("StoryType").alias("_story_type"))
     published = E.show_range_columns(shows)
     lo, hi = X.price_bounds("PriceRaw")
-    with_combo = published.join(combos, "SocietyComboValueRaw", "left")
+    # The empty list is the commonest list by far; it skips the shuffle.
+    with_combo = join_splitting_hot_key(published, combos, "SocietyComboValueRaw", M.EMPTY_LIST, "left")
     measured = with_combo.join(counts, "ShowId", "left")
     return measured.join(keyed_story, "ShowId", "left").select(
         "ShowId",

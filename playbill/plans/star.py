@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
+from playbill.operators.keys import join_splitting_hot_key
 from playbill.plans import fact as P
+from playbill.plans.dimensions import EMPTY_LIST_COMBO_KEY
 from playbill.sources.io import write_csv
 
 # First academic year that the published flat table covers.
@@ -58,6 +60,17 @@ def members_of_combos(bridge: DataFrame, society_dim: DataFrame) -> DataFrame:
     return bridge.join(society_dim, "SocietyKey")
 
 
+def _join_members(rows: DataFrame, bridge: DataFrame, society_dim: DataFrame) -> DataFrame:
+    """Joins each row to the members of its society combination, the row-multiplying join.
+
+    The empty-list combination (one member) is the commonest; its rows meet a
+    broadcast of that single bridge row instead of being shuffled together.
+    """
+    return join_splitting_hot_key(
+        rows, members_of_combos(bridge, society_dim), "SocietyComboKey", EMPTY_LIST_COMBO_KEY
+    )
+
+
 def flatten_star(
     fact: DataFrame,
     date_dim: DataFrame,
@@ -82,9 +95,8 @@ def flatten_star(
         .join(F.broadcast(time_dim), kept.PerformanceTimeKey == time_dim.TimeKey)
         .join(venue_dim, "VenueKey")
         .join(story_dim, "StoryKey")
-        .join(members_of_combos(bridge, society_dim), "SocietyComboKey")
     )
-    return joined.select(*flat_columns(date_dim, time_dim))
+    return _join_members(joined, bridge, society_dim).select(*flat_columns(date_dim, time_dim))
 
 
 def flatten_star_from_ranges(
@@ -121,11 +133,7 @@ def flatten_star_from_ranges(
         # greatest() skips NULLs, so a missing start must stay missing explicitly.
         F.when(F.col("_start_date").isNotNull(), F.greatest("_start_date", F.lit(first_day))).alias("_start_date"),
     )
-    with_dims = (
-        ranges.join(venue_dim, "VenueKey")
-        .join(story_dim, "StoryKey")
-        .join(members_of_combos(bridge, society_dim), "SocietyComboKey")
-    )
+    with_dims = _join_members(ranges.join(venue_dim, "VenueKey").join(story_dim, "StoryKey"), bridge, society_dim)
     days = P.expand_to_days(with_dims)
     joined = days.join(F.broadcast(date_dim), days.PerformanceDateKey == date_dim.DateKey).join(
         F.broadcast(time_dim), days.PerformanceTimeKey == time_dim.TimeKey
