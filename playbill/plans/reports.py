@@ -133,16 +133,25 @@ def measure_summary(w) -> DataFrame:
     Repeated measures are reduced to one value per show and year first:
     prices are averaged or bounded, head counts summed over shows.
     """
-    rows = _published_show_years(w)
-    per_venue = rows.groupBy(_ay(), "ShowId", "VenueKey").agg(
-        F.count_distinct("PerformanceDateTimeStamp").alias("n")
-    )
-    activity = per_venue.groupBy("AcademicYearNum").agg(
+    # One pass over the fact, to (year, show, venue) grain; the three summaries
+    # below read the same exchange.
+    base = _published_show_years(w).groupBy(
+        _ay(),
+        "ShowId",
+        "VenueKey",
+        "SocietyComboKey",
+        "MinTicketPrice_GBP",
+        "MaxTicketPrice_GBP",
+        "CountOfCast",
+        "CountOfCrew",
+        "CountOfBand",
+    ).agg(F.count_distinct("PerformanceDateTimeStamp").alias("n"))
+    activity = base.groupBy("AcademicYearNum").agg(
         F.sum("n").cast("long").alias("Performances"),
         F.count_distinct("ShowId").alias("Shows"),
         F.count_distinct("VenueKey").alias("Venues"),
     )
-    per_show = rows.groupBy(_ay(), "ShowId", "SocietyComboKey").agg(
+    per_show = base.groupBy("AcademicYearNum", "ShowId", "SocietyComboKey").agg(
         F.max("MinTicketPrice_GBP").alias("mn"),
         F.max("MaxTicketPrice_GBP").alias("mx"),
         F.max("CountOfCast").alias("cast"),

@@ -7,8 +7,6 @@ session has none, which is what happens in tests and local runs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Session setting that names the root folder of stored warehouse tables.
@@ -40,10 +38,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def local_path(path: str) -> str:
-    """Plain file-system path of a ``file:`` URI, for code that lists local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+# Settings the jobs are designed for. Adaptive execution re-plans joins from
+# runtime sizes (broadcasting only what is measured small), splits skewed
+# shuffle partitions and coalesces small ones; the RocksDB state store keeps
+# streaming de-duplication state off the JVM heap.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure(builder):
+    """Applies :data:`RECOMMENDED_CONF` to a ``SparkSession.builder``."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
