@@ -155,8 +155,29 @@ def keyed_ranges(core: DataFrame, attrs: DataFrame, venue_dim: DataFrame) -> Dat
     ).drop("VenueKey").withColumnRenamed("_venue_key", "VenueKey")
 
 
-def expand_to_days(keyed: DataFrame) -> DataFrame:
+def spread_before_expansion(ranges: DataFrame) -> DataFrame:
+    """Hash-repartitions ranges into the session's shuffle partition count before they are expanded.
+
+    Adaptive execution coalesces shuffle partitions by their size before the
+    expansion multiplies every range into its days, which would leave the
+    whole fact in a handful of tasks. An explicit partition count is not
+    coalesced. Hashing on the whole range identity, not just the show,
+    spreads a show with very many ranges over all partitions. The shuffle
+    moves ranges, several times fewer rows than the fact.
+    """
+    n = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    identity = [c for c in _RANGE_IDENTITY if c in ranges.columns]
+    return ranges.repartition(n, *identity)
+
+
+# Columns that together tell ranges apart, as far as a frame carries them.
+_RANGE_IDENTITY = ["ShowId", "_start_date", "PerformanceTime", "PerformanceRangeEndDate", "VenueId", "VenueKey"]
+
+
+def expand_to_days(keyed: DataFrame, spread: bool = True) -> DataFrame:
     """One row per performance day of each keyed range, with its date key and timestamp."""
+    if spread:
+        keyed = spread_before_expansion(keyed)
     days = expand_days(
         keyed, "_start_date", "PerformanceRangeEndDate", D.CALENDAR_FIRST, D.CALENDAR_LAST, "PerformanceDate"
     )

@@ -77,7 +77,7 @@ def start_fact_stream(
         .drop("VenueKey")
         .withColumnRenamed("_venue_key", "VenueKey")
     )
-    fact = P.fact_performances(P.expand_to_days(keyed))
+    fact = P.fact_performances(P.expand_to_days(keyed, spread=False))
     writer = (
         fact.writeStream.format("parquet")
         .outputMode("append")
@@ -102,7 +102,8 @@ def start_daily_count_stream(
     core = distinct_clean_ranges(ranges).join(published, "ShowId")
     start = F.col("PerformanceRangeStartDateTime")
     days = P.expand_to_days(
-        core.select("*", D.seconds_of_day(start).alias("PerformanceTime"), start.cast("date").alias("_start_date"))
+        core.select("*", D.seconds_of_day(start).alias("PerformanceTime"), start.cast("date").alias("_start_date")),
+        spread=False,
     ).select("ShowId", "PerformanceDateKey", F.year("PerformanceDate").alias("year"))
     day_show_path = f"{table_path}/day_show"
     counts_path = f"{table_path}/daily_counts"
