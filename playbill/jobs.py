@@ -270,7 +270,8 @@ def load_violations(spark, source_dir):
 
 def grain_collisions(spark, source_dir):
     """Performances that would share a fact key."""
-    return Q.grain_collisions(_w(spark, source_dir).expanded)
+    w = _w(spark, source_dir)
+    return Q.grain_collisions(P.venue_resolved_days(w.clean_ranges, w.venues))
 
 
 def rowcount_audit(spark, source_dir):

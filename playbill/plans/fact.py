@@ -199,6 +199,23 @@ def clean_ranges(core: DataFrame, shows: DataFrame) -> DataFrame:
     )
 
 
+def venue_resolved_days(clean: DataFrame, venues: DataFrame) -> DataFrame:
+    """Performance days with their slot and venue member, without any surrogate key.
+
+    Enough to check the fact's grain: the day, the five-minute slot, the show
+    and the curated venue id (or -1 for the typed-in sentinel).
+    """
+    curated = venues.select(F.col("id").alias("VenueId"), F.lit(True).alias("_curated"))
+    resolved = clean.join(curated, "VenueId", "left").select(
+        "*",
+        F.when(F.col("_curated"), F.col("VenueId")).otherwise(F.lit(M.FREETEXT_VENUE_ID)).cast("long").alias(
+            "ResolvedVenueId"
+        ),
+        D.slot_key("PerformanceTime").alias("PerformanceTimeKey"),
+    )
+    return expand_to_days(resolved)
+
+
 def expand_date_ranges(ranges: DataFrame) -> DataFrame:
     """One row per performance day of each clean range: (show, start, date key, timestamp, date)."""
     return expand_to_days(ranges).select(
