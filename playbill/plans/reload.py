@@ -20,11 +20,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playbill.functions import dates as D
 from playbill.plans import extract as E
 from playbill.plans import quality as Q
 from playbill.plans.warehouse import Warehouse
@@ -140,3 +142,65 @@ def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None
     marker = spark.range(1).select(F.lit(load_id).alias("load_id"), F.current_timestamp().alias("published_at"))
     marker.coalesce(1).write.mode("overwrite").parquet(f"{base}/{MARKER}")
     return load_id
+
+
+class PublishedWarehouse(Warehouse):
+    """Reports over a published load: the stored star replaces the rebuilt one.
+
+    The fact, the dimensions, the bridge and the combination keys are read from
+    the load (Parquet, so only the columns a report touches are read); sources
+    are read from ``location`` only for what the star does not store (terms,
+    credits). Reports built on :class:`Warehouse` run unchanged on it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, location: str, load_id: str | None = None):
+        super().__init__(spark, location)
+        self.root = root
+        self.load_id = load_id or current_load(spark, root)
+        if self.load_id is None:
+            raise FileNotFoundError(f"no published load under {root}")
+
+    def _stored(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.root, table, self.load_id)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._stored("dim_date")
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return self._stored("dim_time")
+
+    @cached_property
+    def dim_society(self) -> DataFrame:
+        return self._stored("dim_society")
+
+    @cached_property
+    def society_bridge(self) -> DataFrame:
+        return self._stored("dim_society_combo")
+
+    @cached_property
+    def dim_story(self) -> DataFrame:
+        return self._stored("dim_story")
+
+    @cached_property
+    def dim_venue(self) -> DataFrame:
+        return self._stored("dim_venue")
+
+    @cached_property
+    def combo_keys(self) -> DataFrame:
+        return self._stored(COMBO_KEYS)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._stored("fct_performances")
+
+    @cached_property
+    def expanded(self) -> DataFrame:
+        """The stored fact with the day, time of day and venue id that reports group on."""
+        venues = self.dim_venue.select("VenueKey", F.col("VenueId").alias("ResolvedVenueId"))
+        return self.fact.join(venues, "VenueKey").select(
+            "*",
+            D.date_of_key("PerformanceDateKey").alias("PerformanceDate"),
+            D.seconds_of_day("PerformanceDateTimeStamp").alias("PerformanceTime"),
+        )

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playbill import Warehouse
 from playbill.plans import reload as R
 from playbill.plans.incremental import incremental_reload
 from playbill.plans.quality import LoadRejected
@@ -76,3 +77,20 @@ def test_incremental_matches_full_reload(spark, scratch_dir):
     assert old["HamletShakespeare"] == 1
     medea = R.read_table(spark, inc_root, "fct_performances").where(F.col("ShowId") == 10).collect()
     assert len(medea) == 2 and {r.VenueKey for r in medea} == {4}
+
+
+def test_reports_over_published_load_match_rebuilt(spark, scratch_dir):
+    from playbill.plans import reports as A
+    from playbill.plans.reload import PublishedWarehouse
+
+    root = f"{scratch_dir}/wh"
+    sources = golden.write_sources(spark, f"{scratch_dir}/src")
+    rebuilt = Warehouse(spark, sources)
+    R.reload_warehouse(rebuilt, root)
+    published = PublishedWarehouse(spark, root, sources)
+    for report in (A.measure_summary, A.venue_activity_by_term, A.society_activity_by_year, A.weekday_timeslot_profile,
+                   A.price_summary_by_category, A.top_venues_by_year, A.story_revivals, A.participants_by_year,
+                   A.society_combo_usage, A.show_run_summary):
+        got = sorted(map(tuple, report(published).collect()), key=repr)
+        want = sorted(map(tuple, report(rebuilt).collect()), key=repr)
+        assert got == want, report.__name__
