@@ -27,8 +27,9 @@ from playbill.plans.star import first_published_day
 # English weekday names, Sunday first (DayNumInWeek_SunSat order).
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-DISTINCT_SKETCH_RSD = 0.01
+# Size (log2 of buckets) of the distinct-count sketches (DataSketches HLL):
+# about 0.8% relative standard error, and exact while a group holds few values.
+DISTINCT_SKETCH_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 REPORTED_QUANTILES = [("P25", 0.25), ("P50", 0.5), ("P75", 0.75), ("P90", 0.9)]
@@ -367,10 +368,22 @@ def top_venues_by_year(w, top: int = TOP_VENUES) -> DataFrame:
 
 
 def approx_distinct_shows_by_venue_year(w) -> DataFrame:
-    """Distinct shows and performance days per venue and year, estimated with HyperLogLog++."""
+    """Distinct shows and performance days per venue and year, estimated with HLL sketches.
+
+    DataSketches HLL keeps exact lists while a group holds few values and
+    switches to a fixed-size sketch beyond that, so small groups are exact and
+    large ones carry the sketch's bounded error. (HyperLogLog++ as in
+    ``approx_count_distinct`` loses whole values to register collisions on
+    tiny groups, where one lost value is a large relative error.) Sketches
+    merge, so partial aggregation happens before the shuffle.
+    """
+
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_SKETCH_LG_K))
+
     return w.expanded.groupBy(F.col("ResolvedVenueId").alias("VenueId"), _ay()).agg(
-        F.approx_count_distinct("ShowId", DISTINCT_SKETCH_RSD).alias("Shows"),
-        F.approx_count_distinct("PerformanceDateKey", DISTINCT_SKETCH_RSD).alias("Days"),
+        estimate("ShowId").alias("Shows"),
+        estimate("PerformanceDateKey").alias("Days"),
         F.count(F.lit(1)).alias("Performances"),
     )
 

@@ -91,4 +91,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads back a CSV export with its declared schema."""
     opts = dict(CSV_OPTIONS)
     opts.pop("encoding")
+    # Quoted values may hold line breaks.
+    opts["multiLine"] = "true"
     return spark.read.options(**opts).schema(schema).csv(path)
