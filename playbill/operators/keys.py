@@ -1,4 +1,4 @@
-"""Dense surrogate keys and lookups that never multiply rows.
+"""Dense surrogate keys, key extension for merges, and a join that keeps a hot key out of the shuffle.
 
 A global ``row_number()`` over an unpartitioned window runs in a single task.
 :func:`dense_keys` instead sorts the natural keys with a range-partitioned
@@ -102,18 +102,3 @@ def join_splitting_hot_key(
     hot = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
     return cold.unionByName(hot)
 
-
-def lookup(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-) -> DataFrame:
-    """Left join to a side that is made unique on the join columns first.
-
-    An in-place update joined to its lookup table never adds rows; a Spark join
-    does when the lookup side repeats a key. Callers pass a lookup side whose
-    remaining columns are functionally dependent on ``on``; the duplicates that
-    are dropped are therefore identical.
-    """
-    return left.join(right.dropDuplicates(list(on)), list(on), how)

@@ -16,8 +16,6 @@ from playbill.functions import text as X
 from playbill.operators.lists import is_json_array
 from playbill.plans import extract as E
 
-VIOLATION_COLUMNS = ["ViolationType", "EntityId", "Detail"]
-
 
 def _violations(df: DataFrame, kind: str, entity, detail) -> DataFrame:
     return df.select(

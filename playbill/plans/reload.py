@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from playbill.functions import dates as D
 from playbill.plans import extract as E
 from playbill.plans import quality as Q
+from playbill.plans.fact import FACT_KEY
 from playbill.plans.warehouse import Warehouse
 from playbill.sources.io import full_refresh
 
@@ -90,7 +91,7 @@ def check_fact(spark: SparkSession, staged_fact_path: str) -> None:
     """Raises LoadRejected when the staged fact repeats its key or lacks a required key."""
     fact = spark.read.parquet(staged_fact_path)
     missing = Q.fact_constraint_violations(fact).limit(1).count()
-    repeats = fact.groupBy(*[c for c in ("PerformanceDateKey", "PerformanceTimeKey", "VenueKey", "ShowId")]).agg(
+    repeats = fact.groupBy(*FACT_KEY).agg(
         F.count(F.lit(1)).alias("n")
     ).where(F.col("n") > 1).limit(20).collect()
     if missing or repeats:

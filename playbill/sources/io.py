@@ -47,11 +47,6 @@ def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(source_path(location, table)), SOURCES[table], table)
 
 
-def read_sources(spark: SparkSession, location: str, tables=None) -> dict[str, DataFrame]:
-    """All (or the named) source tables, lazily."""
-    return {t: read_source(spark, location, t) for t in (tables or SOURCES)}
-
-
 def full_refresh(df: DataFrame, path: str, partition_by=None) -> None:
     """Replaces the table at ``path`` with the rows of ``df`` (Parquet)."""
     writer = df.write.mode("overwrite")
