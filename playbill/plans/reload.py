@@ -133,7 +133,9 @@ def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None
     load_id = load_id or new_load_id()
     base = f"{_loads(root)}/{load_id}"
     # The fact is staged first and checked from storage, so it is computed once.
-    full_refresh(fact, f"{base}/fct_performances")
+    # Sorting each file by day (no shuffle) lets Parquet statistics skip row
+    # groups for readers that filter on a date-key range.
+    full_refresh(fact.sortWithinPartitions("PerformanceDateKey", "ShowId"), f"{base}/fct_performances")
     check_fact(spark, f"{base}/fct_performances")
     for table, attr in STORED_TABLES.items():
         if table != "fct_performances":
