@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playbill.functions import dates as D
 from playbill.plans import extract as E
 from playbill.plans import fact as P
 from playbill.plans import quality as Q
@@ -190,37 +191,56 @@ def load_fact_performances(spark, source_dir):
 # ------------------------------------------------------------------- lookups
 
 
+def _ranges_with(w: Warehouse, per_show: DataFrame) -> DataFrame:
+    """Clean ranges of published shows joined to one per-show lookup."""
+    return w.clean_ranges.join(per_show, "ShowId")
+
+
 def lookup_story_key(spark, source_dir):
-    """Story key of each clean range."""
-    return _w(spark, source_dir).keyed_ranges.select(
+    """Story key of each clean range; only the story lookup is planned."""
+    w = _w(spark, source_dir)
+    return _ranges_with(w, P.story_keys_by_show(w.shows, w.dim_story)).select(
         "ShowId", "PerformanceRangeStartDateTime", "PerformanceRangeEndDate", "VenueId", "StoryKey"
     )
 
 
 def lookup_time_key(spark, source_dir):
-    """Five-minute slot key of each clean range's local start."""
-    return _w(spark, source_dir).keyed_ranges.select(
-        "ShowId", "PerformanceRangeStartDateTime", "PerformanceTime", "PerformanceTimeKey"
+    """Five-minute slot key of each clean range's local start; needs no lookup at all."""
+    return _w(spark, source_dir).clean_ranges.select(
+        "ShowId",
+        "PerformanceRangeStartDateTime",
+        "PerformanceTime",
+        D.slot_key("PerformanceTime").alias("PerformanceTimeKey"),
     )
 
 
 def lookup_venue_key(spark, source_dir):
     """Venue member of each clean range."""
-    return _w(spark, source_dir).keyed_ranges.select(
-        "ShowId", "PerformanceRangeStartDateTime", "VenueId", "ResolvedVenueId", "VenueKey"
+    w = _w(spark, source_dir)
+    keyed = w.clean_ranges.join(P.venue_keys(w.dim_venue), "VenueId", "left")
+    return keyed.select(
+        "ShowId",
+        "PerformanceRangeStartDateTime",
+        "VenueId",
+        F.when(F.col("VenueKey").isNotNull(), F.col("VenueId")).otherwise(F.lit(-1)).cast("long").alias(
+            "ResolvedVenueId"
+        ),
+        F.coalesce("VenueKey", F.lit(1)).cast("long").alias("VenueKey"),
     )
 
 
 def lookup_combo_key(spark, source_dir):
     """Society combination key of each clean range."""
-    return _w(spark, source_dir).keyed_ranges.select(
+    w = _w(spark, source_dir)
+    return _ranges_with(w, P.combo_keys_by_show(w.shows, w.combo_keys)).select(
         "ShowId", "PerformanceRangeStartDateTime", "SocietyComboValueRaw", "SocietyComboKey"
     )
 
 
 def attach_measures(spark, source_dir):
-    """Price bounds and head counts of each clean range."""
-    return _w(spark, source_dir).keyed_ranges.select(
+    """Price bounds and head counts of each clean range; needs no surrogate key."""
+    w = _w(spark, source_dir)
+    return _ranges_with(w, P.measures_by_show(w.shows, w.participant_counts)).select(
         "ShowId",
         "PerformanceRangeStartDateTime",
         "PriceRaw",

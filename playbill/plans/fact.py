@@ -91,40 +91,68 @@ def participant_counts(credits_extract: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- per-show lookups
 
 
-def show_attributes(
-    shows: DataFrame,
-    story_dim: DataFrame,
-    combos: DataFrame,
-    counts: DataFrame,
-) -> DataFrame:
-    """Everything the fact needs that depends on the show alone, one row per published show.
+def story_keys_by_show(shows: DataFrame, story_dim: DataFrame) -> DataFrame:
+    """(ShowId, StoryKey) of every published show.
 
-    StoryKey matches the cleaned triple, which is what the raw-triple lookup
-    amounts to (a NULL and an empty author clean to the same story; an empty
-    or NULL category matches no story). Prices are parsed inline from the
-    show's own text, which saves a join on the price text.
+    The key matches the cleaned triple, which is what the raw-triple lookup
+    amounts to: a NULL and an empty author clean to the same story, and an
+    empty or NULL category matches no story (the key stays NULL).
     """
     triples = M.clean_story_triple(shows)
-    keyed_story = triples.join(
-        story_dim, ["StoryName", "StoryAuthor", "StoryType"], "left"
-    ).select("ShowId", "StoryKey", F.col("StoryType").alias("_story_type"))
-    published = E.show_range_columns(shows)
-    lo, hi = X.price_bounds("PriceRaw")
+    return triples.join(story_dim, ["StoryName", "StoryAuthor", "StoryType"], "left").select("ShowId", "StoryKey")
+
+
+def combo_keys_by_show(shows: DataFrame, combos: DataFrame) -> DataFrame:
+    """(ShowId, SocietyComboValueRaw, SocietyComboKey) of every published show."""
+    lists = E.authorised_shows(shows).select(
+        F.col("id").alias("ShowId"), X.clean_json_list("socs_list").alias("SocietyComboValueRaw")
+    )
     # The empty list is the commonest list by far; it skips the shuffle.
-    with_combo = join_splitting_hot_key(published, combos, "SocietyComboValueRaw", M.EMPTY_LIST, "left")
-    measured = with_combo.join(counts, "ShowId", "left")
-    return measured.join(keyed_story, "ShowId", "left").select(
+    return join_splitting_hot_key(lists, combos, "SocietyComboValueRaw", M.EMPTY_LIST, "left")
+
+
+def measures_by_show(shows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Price bounds and head counts of every published show.
+
+    Prices are parsed inline from the show's own text, which saves a join on
+    the price text; shows without credits count 0.
+    """
+    priced = E.authorised_shows(shows).select(F.col("id").alias("ShowId"), X.empty_as_null("prices").alias("PriceRaw"))
+    lo, hi = X.price_bounds("PriceRaw")
+    return priced.join(counts, "ShowId", "left").select(
         "ShowId",
-        "StoryKey",
-        "SocietyComboKey",
+        "PriceRaw",
         lo.alias("MinTicketPrice_GBP"),
         hi.alias("MaxTicketPrice_GBP"),
         *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for _, n in COUNTED_CREDIT_TYPES],
-        "SocietyComboValueRaw",
-        "StoryNameRaw",
-        "StoryAuthorRaw",
-        "StoryType",
-        "PriceRaw",
+    )
+
+
+def show_attributes(
+    shows: DataFrame,
+    story_dim: DataFrame,
+    combos: DataFrame,
+    counts: DataFrame,
+) -> DataFrame:
+    """Everything the fact needs that depends on the show alone, one row per published show."""
+    raw = E.show_range_columns(shows).drop("SocietyComboValueRaw", "PriceRaw")
+    return (
+        raw.join(story_keys_by_show(shows, story_dim), "ShowId", "left")
+        .join(combo_keys_by_show(shows, combos), "ShowId", "left")
+        .join(measures_by_show(shows, counts), "ShowId", "left")
+        .select(
+            "ShowId",
+            "StoryKey",
+            "SocietyComboKey",
+            "MinTicketPrice_GBP",
+            "MaxTicketPrice_GBP",
+            *[n for _, n in COUNTED_CREDIT_TYPES],
+            "SocietyComboValueRaw",
+            "StoryNameRaw",
+            "StoryAuthorRaw",
+            "StoryType",
+            "PriceRaw",
+        )
     )
 
 
