@@ -457,3 +457,8 @@ def society_coproduction_groups(spark, source_dir):
 
 def society_combo_usage(spark, source_dir):
     return A.society_combo_usage(_w(spark, source_dir))
+
+
+def venue_weekday_utilisation(spark, source_dir):
+    """Performances and shows per curated venue, academic year and weekday."""
+    return A.venue_weekday_utilisation(_w(spark, source_dir))

@@ -502,3 +502,30 @@ def user_registrations_by_year(users: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Users"),
         F.count_if(F.col("UserLatestLoginDateValue").isNull()).alias("NeverLoggedIn"),
     )
+
+
+def venue_weekday_utilisation(w) -> DataFrame:
+    """Performances and shows per curated venue, academic year and weekday.
+
+    Pre-aggregated per (venue, year, weekday, show) on the fact, so the shuffle
+    carries at most one row per show and weekday; the venue names are joined to
+    the dimension-sized result.
+    """
+    per_show = (
+        w.expanded.where(F.col("VenueKey") != M.FREETEXT_VENUE_KEY)
+        .groupBy("VenueKey", _ay(), F.dayofweek("PerformanceDate").alias("DayNumInWeek_SunSat"), "ShowId")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    agg = per_show.groupBy("VenueKey", "AcademicYearNum", "DayNumInWeek_SunSat").agg(
+        F.sum("n").cast("long").alias("Performances"), F.count(F.lit(1)).alias("Shows")
+    )
+    return agg.join(w.dim_venue.select("VenueKey", "VenueId", "VenueName"), "VenueKey").select(
+        "AcademicYearNum",
+        "VenueId",
+        "VenueName",
+        "DayNumInWeek_SunSat",
+        F.element_at(names, F.col("DayNumInWeek_SunSat")).alias("DayOfWeekName"),
+        "Performances",
+        "Shows",
+    )
