@@ -259,4 +259,6 @@ def read_archives(packages: DataFrame, path_col: str = "path", payloads: bool =
                 yield pa.RecordBatch.from_arrays(columns[: 6 + payloads], [*names, "payload"][: 6 + payloads])
 
     places = packages.select(path_col).mapInArrow(listed, "path string, start long, lengths array<long>")
-    return places.repartition("path", "start").mapInArrow(read, _FIELDS + (", payload string" if payloads else ""))
+    # A fixed number of tasks, about 16 MB each: the listed places are tiny, the bytes they stand for are not.
+    tasks = max(packages.sparkSession.sparkContext.defaultParallelism, 4 * packages.count())
+    return places.repartition(tasks, "path", "start").mapInArrow(read, _FIELDS + (", payload string" if payloads else ""))
