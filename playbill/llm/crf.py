@@ -102,16 +102,20 @@ def fit(
     passes: int = 5,
     parts: int = 8,
     rate: float = 0.5,
+    least_seen: int = 1,
 ) -> ChainModel:
     """Maximises the likelihood of ``gold`` label indexes by adaptive gradient steps.
 
     ``features`` is slots x words. Each pass makes one step for each of
-    ``parts`` sets of whole sentences. Without words the weights stay zero.
+    ``parts`` sets of whole sentences. Features seen fewer than ``least_seen``
+    times keep no weight, so that single words are not learned by heart.
+    Without words the weights stay zero.
     """
     n = len(labels)
     emission, transition = np.zeros((buckets, n), np.float32), np.zeros((n, n), np.float32)
     seen_e, seen_t = np.full((buckets, n), 1e-6, np.float32), np.full((n, n), 1e-6, np.float32)
     model = ChainModel(tuple(labels), emission, transition)
+    common = (np.bincount(features.ravel(), minlength=buckets) >= least_seen)[:, None]
     cuts = np.unique(np.append(starts[:: max(1, -(-len(starts) // parts))], len(gold)))
     for _ in range(passes):
         for a, b in zip(cuts[:-1], cuts[1:]):
@@ -122,7 +126,7 @@ def fit(
             flat = slots.ravel()
             step = np.stack(
                 [np.bincount(flat, np.tile(miss[:, k], len(slots)), buckets) for k in range(n)], axis=1
-            ).astype(np.float32) / len(truth)
+            ).astype(np.float32) * common / len(truth)
             seen_e += step * step
             emission += rate * step / np.sqrt(seen_e)
             inner = np.ones(len(truth), bool)

@@ -22,6 +22,8 @@ from playbill.session import ensure_checkpoint_dir
 
 #: Words that choose a position by their hash.
 GRAM = 8
+#: Rows on either side of a suffix that it is compared with.
+NEIGHBOURS = 3
 _SUFFIX = "ahead binary, behind binary, doc long, place int"
 _MATCH = "doc long, first int, until int, twin long, part int, ahead binary, behind binary, place int"
 
@@ -50,9 +52,11 @@ def chosen_positions(words: np.ndarray, text_of: np.ndarray, passage: int) -> np
     least = np.where(text_of[: len(least)] == text_of[passage - 1 : passage - 1 + len(least)], least, 0)
     padded = np.concatenate([np.zeros(window - 1, np.uint64), least, np.zeros(window - 1, np.uint64)])
     most = ~_least_over(~padded, window)
-    chosen = most == gram
-    # In a run of one repeated word every position ties; its first one stands for the run.
-    chosen[1:] &= (gram[1:] != gram[:-1]) | (text_of[1:n] != text_of[: n - 1])
+    # In a run of one repeated word every position ties; evenly spaced ones stand for the run.
+    opens = np.append(True, (gram[1:] != gram[:-1]) | (text_of[1:n] != text_of[: n - 1]))
+    at = np.arange(n)
+    since = at - np.maximum.accumulate(np.where(opens, at, 0))
+    chosen = (most == gram) & (since % (passage - GRAM) == 0)
     return np.flatnonzero(chosen)
 
 
@@ -106,7 +110,7 @@ def _codes(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _matches(rows: pa.Table, passage: int) -> pa.RecordBatch:
-    """Stretches of at least ``passage`` words that sorted suffixes share with the next other document."""
+    """Stretches of at least ``passage`` words that sorted suffixes share with neighbours from other documents."""
     docs, places = rows["doc"].to_numpy(), rows["place"].to_numpy()
     ahead, behind = _codes(rows["ahead"], passage), _codes(rows["behind"], passage - GRAM)
     runs = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
@@ -115,8 +119,10 @@ def _matches(rows: pa.Table, passage: int) -> pa.RecordBatch:
     earlier = runs[run_of] - 1
     later = np.append(runs[1:], len(docs))[run_of]
     out = []
-    for other in (earlier, later):
+    for other in [earlier - k for k in range(NEIGHBOURS)] + [later + k for k in range(NEIGHBOURS)]:
         here = np.flatnonzero((other >= 0) & (other < len(docs)))
+        # A shared passage holds the words that chose its position.
+        here = here[(ahead[here, :GRAM] == ahead[other[here], :GRAM]).all(axis=1) & (docs[here] != docs[other[here]])]
         there = other[here]
         right, left = _same(ahead[here], ahead[there]), _same(behind[here], behind[there])
         long = right + left >= passage
@@ -128,32 +134,30 @@ def _matches(rows: pa.Table, passage: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*columns, *empty], [f.split()[0] for f in _MATCH.split(", ")])
 
 
-def _edge(row: pa.Table, part: int) -> pa.RecordBatch:
-    row = row.combine_chunks()
-    none = [pa.nulls(1, t) for t in (pa.int32(), pa.int32(), pa.int64())]
-    own = [row[c].chunk(0) for c in ("ahead", "behind", "place")]
-    return pa.RecordBatch.from_arrays(
-        [row["doc"].chunk(0), *none, pa.array([part], pa.int32()), *own], [f.split()[0] for f in _MATCH.split(", ")]
-    )
+def _edge(rows: pa.Table, part: int) -> pa.RecordBatch:
+    none = [pa.nulls(len(rows), t) for t in (pa.int32(), pa.int32(), pa.int64())]
+    own = [pa.concat_arrays(rows[c].chunks) for c in ("doc", "ahead", "behind", "place")]
+    parts = pa.array([part] * len(rows), pa.int32())
+    return pa.RecordBatch.from_arrays([own[0], *none, parts, *own[1:]], [f.split()[0] for f in _MATCH.split(", ")])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """Matches within one sorted partition, and its first and last suffix to compare with the next ones."""
+    """Matches within one sorted partition, and its outermost suffixes to compare with the next ones."""
     held, part = None, TaskContext.get().partitionId()
     for batch in batches:
         new = pa.Table.from_batches([batch])
         if not len(new):
             continue
         if held is None:
-            yield _edge(new.slice(0, 1), part)
+            yield _edge(new.slice(0, NEIGHBOURS), part)
         rows = new if held is None else pa.concat_tables([held, new]).combine_chunks()
         yield _matches(rows, passage)
-        # The last document's rows still need their later neighbour; one row before them is their earlier one.
+        # The last rows still need their later neighbours, and the next ones their earlier neighbours.
         docs = rows["doc"].to_numpy()
         others = np.flatnonzero(docs != docs[-1])
-        held = rows.slice(int(others[-1]) if len(others) else 0)
+        held = rows.slice(max(0, int(others[-1]) - 2 * NEIGHBOURS) if len(others) else 0)
     if held is not None:
-        yield _edge(held.slice(len(held) - 1), part)
+        yield _edge(held.slice(max(0, len(held) - NEIGHBOURS)), part)
 
 
 def repeated_passages(
@@ -176,7 +180,7 @@ def repeated_passages(
         .mapInArrow(lambda it: _neighbours(it, passage), _MATCH)
         .checkpoint()
     )
-    # Two suffixes for each partition meet here, in sorted order.
+    # A few suffixes for each partition meet here, in sorted order.
     edges = found.where("part is not null").select(*order).coalesce(1).sortWithinPartitions(*order)
     across = edges.mapInArrow(lambda it: _neighbours(it, passage), _MATCH)
     spans = found.union(across).where("part is null").select("doc", "first", "until", "twin")

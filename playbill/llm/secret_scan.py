@@ -131,7 +131,7 @@ def learn_secrets(
     labels = ("outside", "begin", "inside")
     if not (gold == BEGIN).any():
         return crf.ChainModel(labels, np.zeros((BUCKETS, 3), np.float32), np.zeros((3, 3), np.float32))
-    return crf.fit(tag_features(block), gold, block.sentences(), labels, BUCKETS, passes=8)
+    return crf.fit(tag_features(block), gold, block.sentences(), labels, BUCKETS, passes=8, least_seen=5)
 
 
 def _tagged_spans(block: Block, model: crf.ChainModel) -> list[tuple[int, int, int]]:
