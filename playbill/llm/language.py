@@ -54,7 +54,7 @@ def learn_languages(
     per_language: int = 250,
     max_chars: int = 20_000,
 ) -> crf.ChainModel:
-    """Fits the word labeller on at most ``per_language`` documents of each language.
+    """Fits the word labeller on about ``per_language`` documents of each language.
 
     Every word of a training document carries the document's language. Rows
     without text or language, and the held-out fold, are never learned from.

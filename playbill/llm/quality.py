@@ -135,7 +135,7 @@ def learn_quality(
     per_class: int = 1500,
     max_chars: int = 20_000,
 ) -> QualityModel:
-    """Fits the classifier on at most ``per_class`` labelled documents of each class.
+    """Fits the classifier on about ``per_class`` labelled documents of each class.
 
     Texts beyond ``max_chars`` are left out of the sample, not cut. Labels other
     than 0 and 1, rows without text and the held-out fold are not learned from.

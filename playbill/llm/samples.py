@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
+_SAMPLE_SEED = 11
 
 
 def held_out(id_col: str) -> Column:
@@ -17,17 +18,19 @@ def held_out(id_col: str) -> Column:
 def labelled_sample(
     rows: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int, max_chars: int
 ) -> pa.Table:
-    """Up to ``per_label`` texts of each label, as columns (text, label), in id order.
+    """About ``per_label`` texts of each label, as columns (text, label), in id order.
 
-    Rows are taken in the order of a hash of their id, from those outside the
-    held-out fold that have a text of at most ``max_chars`` characters and a
-    label; ``per_label`` x labels x ``max_chars`` bounds what is gathered.
+    Rows come from outside the held-out fold and have a label and a text of at
+    most ``max_chars`` characters. Labels are counted first; a hash of the id then
+    keeps the right share of each, so nothing is sorted or gathered to choose, and
+    ``per_label`` x labels x ``max_chars`` bounds what reaches the driver.
     """
     able = rows.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")
     ).where(~held_out("id") & F.col("label").isNotNull() & (F.length("text") <= max_chars))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = able.select("id", "label", F.row_number().over(order).alias("n")).where(F.col("n") <= per_label)
-    # The chosen ids are bounded by the sample size, so they can go to every task.
-    found = able.join(F.broadcast(chosen.select("id").distinct()), "id", "left_semi")
-    return found.toArrow().sort_by([("id", "ascending"), ("text", "ascending")]).select(["text", "label"])
+    counts = {r["label"]: r["count"] for r in able.groupBy("label").count().collect()}
+    place = F.pmod(F.xxhash64(F.lit(_SAMPLE_SEED), "id"), F.lit(1 << 31)) / F.lit(1 << 31)
+    chosen = F.lit(False)
+    for label, count in counts.items():
+        chosen = chosen | ((F.col("label") == label) & (place < per_label / count))
+    return able.where(chosen).toArrow().sort_by([("id", "ascending"), ("text", "ascending")]).select(["text", "label"])

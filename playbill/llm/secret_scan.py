@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playbill.llm import crf
+from playbill.llm.samples import labelled_sample
 from playbill.llm.words import Block, blocks, mix
 
 BUCKETS = 1 << 16
@@ -114,18 +115,15 @@ def _pattern_tags(texts: pa.Array, block: Block) -> np.ndarray:
 def learn_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 1500, max_chars: int = 20_000
 ) -> crf.ChainModel:
-    """Fits the tagger on at most ``sample`` texts with a pattern find and as many without.
+    """Fits the tagger on about ``sample`` texts with a likely pattern find and as many without.
 
-    Texts are taken in the order of a hash of their id. Without any find in the
-    corpus the model tags nothing.
+    Texts over ``max_chars`` characters are left out of the sample, not cut.
+    Without any find in the sample the model tags nothing.
     """
-    maybe = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key).{0,6}[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.where(F.length("text") <= max_chars).withColumn("order", F.xxhash64("id", "text"))
-    gathered = [
-        rows.where(maybe == with_find).orderBy("order").limit(sample).toArrow()["text"] for with_find in (True, False)
-    ]
-    texts = pa.chunked_array([c for g in gathered for c in g.chunks], pa.string()).combine_chunks()
+    likely = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key).{0,6}[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("likely", likely)
+    texts = labelled_sample(rows, "id", "text", "likely", sample, max_chars)["text"]
+    texts = pa.chunked_array(texts.chunks, pa.string()).combine_chunks()
     block = Block(texts)
     gold = _pattern_tags(texts, block)
     labels = ("outside", "begin", "inside")
