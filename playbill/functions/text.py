@@ -81,7 +81,7 @@ def price_amounts(clean_text) -> Column:
     not fit the money type are ignored.
     """
     runs = F.regexp_extract_all(_col(clean_text), F.lit("[0-9.]+"), 0)
-    numeric = F.filter(runs, lambda r: r.rlike(r"^[0-9][0-9]*\.?[0-9]*$"))
+    numeric = F.filter(runs, lambda r: r.rlike(r"^[0-9]+\.?[0-9]*$"))
     amounts = F.transform(numeric, lambda r: r.try_cast("decimal(38,2)"))
     fitting = F.filter(amounts, lambda a: a.isNotNull() & (F.abs(a) <= F.lit(MONEY_MAX).cast("decimal(38,2)")))
     return F.transform(fitting, lambda a: a.cast(MONEY_TYPE))

@@ -21,7 +21,7 @@ from playbill.plans import quality as Q
 from playbill.plans import reload as R
 from playbill.plans import reports as A
 from playbill.plans import star as S
-from playbill.plans.warehouse import Warehouse
+from playbill.plans.warehouse import ReportRanges, Warehouse
 from playbill.session import warehouse_root
 from playbill.sources.io import full_refresh
 
@@ -36,6 +36,11 @@ def _w(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, source_dir)
 
 
+def _ranges(spark: SparkSession, source_dir: str, measures: bool = False) -> ReportRanges:
+    """For reports that need no story, combination or stored venue key."""
+    return ReportRanges(spark, source_dir, measures)
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     full_refresh(df, path)
     return spark.read.parquet(path)
@@ -139,12 +144,6 @@ def install_date_dimension(spark, source_dir):
     return _write_and_read(spark, w.dim_date, f"{store_root(spark, source_dir)}/tables/dim_date")
 
 
-def install_time_dimension(spark, source_dir):
-    """The five-minute time dimension; stored as dim_time."""
-    w = _w(spark, source_dir)
-    return _write_and_read(spark, w.dim_time, f"{store_root(spark, source_dir)}/tables/dim_time")
-
-
 def load_dim_society(spark, source_dir):
     """Society dimension with sentinels; stores it and the bridge. NULL names fail the load."""
     w = _w(spark, source_dir)
@@ -262,17 +261,17 @@ def expand_date_ranges(spark, source_dir):
 
 def normalise_prices(spark, source_dir):
     """Price texts with 'free' and 'donation' rewritten as zero amounts."""
-    return P.normalise_prices(_w(spark, source_dir).price_texts)
+    return P.normalise_prices(_ranges(spark, source_dir).price_texts)
 
 
 def price_tokens(spark, source_dir):
     """Money amounts found in each normalised price text."""
-    return P.price_tokens(P.normalise_prices(_w(spark, source_dir).price_texts))
+    return P.price_tokens(P.normalise_prices(_ranges(spark, source_dir).price_texts))
 
 
 def calc_price(spark, source_dir):
     """Lowest and highest amount of each price text."""
-    return P.calc_price(_w(spark, source_dir).price_texts)
+    return P.calc_price(_ranges(spark, source_dir).price_texts)
 
 
 def participant_counts(spark, source_dir):
@@ -321,8 +320,14 @@ def export_flat_csv(spark, source_dir):
 
 
 def export_star_tables_csv(spark, source_dir):
-    """Writes every final table as its own CSV with a header; returns rows written per table."""
+    """Writes every final table as its own CSV with a header; returns rows written per table.
+
+    Sources that the load would reject are rejected here too, before anything is written.
+    """
     w = _w(spark, source_dir)
+    R.check_inputs(w)
+    if not Q.grain_collisions(P.venue_resolved_days(w.clean_ranges, w.venues)).isEmpty():
+        raise Q.LoadRejected("export rejected: performances share a fact key")
     tables = {name: getattr(w, attr) for name, attr in R.STORED_TABLES.items()}
     written = S.export_tables(tables, f"{store_root(spark, source_dir)}/export_star")
     return spark.createDataFrame(written, "TableName string, RowCount long")
@@ -384,7 +389,7 @@ def shows_by_category_and_year(spark, source_dir):
 
 
 def venue_activity_by_term(spark, source_dir):
-    return A.venue_activity_by_term(_w(spark, source_dir))
+    return A.venue_activity_by_term(_ranges(spark, source_dir))
 
 
 def society_activity_by_year(spark, source_dir):
@@ -396,11 +401,11 @@ def price_summary_by_category(spark, source_dir):
 
 
 def cast_size_distribution(spark, source_dir):
-    return A.cast_size_distribution(_w(spark, source_dir))
+    return A.cast_size_distribution(_ranges(spark, source_dir, measures=True))
 
 
 def weekday_timeslot_profile(spark, source_dir):
-    return A.weekday_timeslot_profile(_w(spark, source_dir))
+    return A.weekday_timeslot_profile(_ranges(spark, source_dir))
 
 
 def story_revivals(spark, source_dir):
@@ -408,19 +413,19 @@ def story_revivals(spark, source_dir):
 
 
 def freetext_venue_share_by_year(spark, source_dir):
-    return A.freetext_venue_share_by_year(_w(spark, source_dir))
+    return A.freetext_venue_share_by_year(_ranges(spark, source_dir))
 
 
 def show_run_summary(spark, source_dir):
-    return A.show_run_summary(_w(spark, source_dir))
+    return A.show_run_summary(_ranges(spark, source_dir))
 
 
 def price_coverage_by_year(spark, source_dir):
-    return A.price_coverage_by_year(_w(spark, source_dir))
+    return A.price_coverage_by_year(_ranges(spark, source_dir, measures=True))
 
 
 def shows_without_performances(spark, source_dir):
-    return A.shows_without_performances(_w(spark, source_dir))
+    return A.shows_without_performances(_ranges(spark, source_dir))
 
 
 def measure_summary(spark, source_dir):
@@ -428,7 +433,7 @@ def measure_summary(spark, source_dir):
 
 
 def participants_by_year(spark, source_dir):
-    return A.participants_by_year(_w(spark, source_dir))
+    return A.participants_by_year(_ranges(spark, source_dir))
 
 
 def invalid_society_references(spark, source_dir):
@@ -440,15 +445,15 @@ def user_registrations_by_year(spark, source_dir):
 
 
 def top_venues_by_year(spark, source_dir):
-    return A.top_venues_by_year(_w(spark, source_dir))
+    return A.top_venues_by_year(_ranges(spark, source_dir))
 
 
 def approx_distinct_shows_by_venue_year(spark, source_dir):
-    return A.approx_distinct_shows_by_venue_year(_w(spark, source_dir))
+    return A.approx_distinct_shows_by_venue_year(_ranges(spark, source_dir))
 
 
 def approx_price_quantiles_by_year(spark, source_dir):
-    return A.approx_price_quantiles_by_year(_w(spark, source_dir))
+    return A.approx_price_quantiles_by_year(_ranges(spark, source_dir, measures=True))
 
 
 def society_coproduction_groups(spark, source_dir):
@@ -461,4 +466,4 @@ def society_combo_usage(spark, source_dir):
 
 def venue_weekday_utilisation(spark, source_dir):
     """Performances and shows per curated venue, academic year and weekday."""
-    return A.venue_weekday_utilisation(_w(spark, source_dir))
+    return A.venue_weekday_utilisation(_ranges(spark, source_dir))

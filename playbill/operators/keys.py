@@ -62,11 +62,12 @@ def extend_keys(
     current: DataFrame,
     natural: Sequence[str],
     key_col: str,
+    first_key: int = 1,
 ) -> DataFrame:
     """Keys for ``current`` rows that keep the key of a matching ``existing`` row.
 
     Rows whose natural key is new get fresh keys after the largest existing
-    key, densely in natural-key order. Used by incremental loads, where fact
+    key and never before ``first_key``, densely in natural-key order. Used by incremental loads, where fact
     rows that are not rewritten still point at the old keys.
     """
     natural = list(natural)
@@ -78,7 +79,7 @@ def extend_keys(
         F.col(f"o.{key_col}").alias(key_col), *[F.col(f"c.{c}").alias(c) for c in current.columns]
     )
     fresh = cur.join(old, cond, "left_anti").select(*[F.col(f"c.{c}").alias(c) for c in current.columns])
-    top = existing.agg(F.max(key_col).alias("m")).first()["m"] or 0
+    top = max(existing.agg(F.max(key_col).alias("m")).first()["m"] or 0, first_key - 1)
     return kept.unionByName(dense_keys(fresh, natural, key_col, first_key=int(top) + 1))
 
 

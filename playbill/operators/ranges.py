@@ -48,14 +48,14 @@ def usable_day_count(start, end, first: _dt.date, last: _dt.date) -> Column:
     return F.when(s.isNull() | e.isNull() | (n <= 0), F.lit(0)).otherwise(n)
 
 
-def interval_days(df: DataFrame, start, end_exclusive, day_col: str = "day") -> DataFrame:
-    """One row per day of each half-open interval ``start <= d < end``.
+def interval_days(
+    df: DataFrame, start, end_exclusive, first: _dt.date, last: _dt.date, day_col: str = "day"
+) -> DataFrame:
+    """One row per day of each half-open interval ``start <= d < end``, within ``first`` to ``last``.
 
     Used to turn a short list of named periods into a day -> period mapping
     that joins on equality instead of a range condition.
     """
     s, e = _col(start), _col(end_exclusive)
-    last = F.date_sub(e, 1)
-    return df.where(s.isNotNull() & e.isNotNull() & (s <= last)).withColumn(
-        day_col, F.explode(F.sequence(s, last))
-    )
+    lo, hi = F.greatest(s, F.lit(first)), F.least(F.date_sub(e, 1), F.lit(last))
+    return df.where(s.isNotNull() & e.isNotNull() & (lo <= hi)).withColumn(day_col, F.explode(F.sequence(lo, hi)))

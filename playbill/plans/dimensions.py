@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,7 @@ def term_of_day(terms: DataFrame) -> DataFrame:
     equi-join rather than a range join.
     """
     t = E.extract_terms(terms)
-    days = interval_days(t, "TermStartDate", "TermEndDate", "DateValue")
+    days = interval_days(t, "TermStartDate", "TermEndDate", D.CALENDAR_FIRST, D.CALENDAR_LAST, "DateValue")
     pick = F.max(
         F.struct(
             F.col("TermStartDate"),
@@ -65,15 +65,20 @@ def dim_date(
     head, tail = C.date_attributes("DateValue", start_month)
     spine = date_spine(spark, first, last)
     # Both sides are bounded by the calendar, so the term lookup is broadcast.
-    named = spine.join(F.broadcast(term_of_day(terms)), "DateValue", "left")
-    undefined = F.lit(C.UNDEFINED_TERM)
+    terms_by_day = term_of_day(terms).withColumn("_in_term", F.lit(True))
+    named = spine.join(F.broadcast(terms_by_day), "DateValue", "left")
+
+    def as_stored(name: str) -> Column:
+        # Only a day outside every term is undefined; a term may itself lack a name.
+        return F.when(F.col("_in_term"), F.col(name)).otherwise(F.lit(C.UNDEFINED_TERM)).alias(name)
+
     return named.select(
         F.col("DateKey").cast("long").alias("DateKey"),
         "DateValue",
         *head,
-        F.coalesce("AcademicTermNameShort", undefined).alias("AcademicTermNameShort"),
-        F.coalesce("AcademicTermName", undefined).alias("AcademicTermName"),
-        F.coalesce("AcademicTermNameAndYear", undefined).alias("AcademicTermNameAndYear"),
+        as_stored("AcademicTermNameShort"),
+        as_stored("AcademicTermName"),
+        as_stored("AcademicTermNameAndYear"),
         *tail,
     )
 

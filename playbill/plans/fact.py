@@ -156,6 +156,10 @@ def show_attributes(
     )
 
 
+# Columns that measures_by_show() adds and facts carry.
+MEASURES = ["MinTicketPrice_GBP", "MaxTicketPrice_GBP", *[n for _, n in COUNTED_CREDIT_TYPES]]
+
+
 def venue_keys(venue_dim: DataFrame) -> DataFrame:
     """(VenueId, VenueKey) of curated venues."""
     return venue_dim.where(F.col("VenueKey") != M.FREETEXT_VENUE_KEY).select("VenueId", "VenueKey")
@@ -168,18 +172,22 @@ def keyed_ranges(core: DataFrame, attrs: DataFrame, venue_dim: DataFrame) -> Dat
     size is under the broadcast threshold and shuffles it otherwise.
     """
     start = F.col("PerformanceRangeStartDateTime")
-    seconds = D.seconds_of_day(start)
-    joined = core.join(attrs, "ShowId").join(venue_keys(venue_dim), "VenueId", "left")
-    return joined.select(
+    timed = core.join(attrs, "ShowId").select(
+        "*", D.seconds_of_day(start).alias("PerformanceTime"), start.cast("date").alias("_start_date")
+    )
+    return with_venue_keys(timed, venue_dim)
+
+
+def with_venue_keys(timed: DataFrame, venue_dim: DataFrame) -> DataFrame:
+    """Ranges with their venue member and time slot; an unknown venue is the typed-in member."""
+    return timed.join(venue_keys(venue_dim), "VenueId", "left").select(
         "*",
         F.coalesce(F.col("VenueKey"), F.lit(M.FREETEXT_VENUE_KEY)).cast("long").alias("_venue_key"),
         F.when(F.col("VenueKey").isNotNull(), F.col("VenueId"))
         .otherwise(F.lit(M.FREETEXT_VENUE_ID))
         .cast("long")
         .alias("ResolvedVenueId"),
-        seconds.alias("PerformanceTime"),
-        D.slot_key(seconds).alias("PerformanceTimeKey"),
-        start.cast("date").alias("_start_date"),
+        D.slot_key("PerformanceTime").alias("PerformanceTimeKey"),
     ).drop("VenueKey").withColumnRenamed("_venue_key", "VenueKey")
 
 

@@ -42,13 +42,13 @@ class MergedWarehouse(Warehouse):
     @cached_property
     def dim_society(self) -> DataFrame:
         old = self.stored["dim_society"].where(F.col("SocietyKey") > len(M.SOCIETY_SENTINELS))
-        members = extend_keys(old, M.society_members(self.societies), ["SocietyId"], "SocietyKey")
+        members = extend_keys(old, M.society_members(self.societies), ["SocietyId"], "SocietyKey", len(M.SOCIETY_SENTINELS) + 1)
         return M.society_sentinels(self.spark).unionByName(members)
 
     @cached_property
     def dim_venue(self) -> DataFrame:
         old = self.stored["dim_venue"].where(F.col("VenueKey") != M.FREETEXT_VENUE_KEY)
-        members = extend_keys(old, M.venue_members(self.venues), ["VenueId"], "VenueKey")
+        members = extend_keys(old, M.venue_members(self.venues), ["VenueId"], "VenueKey", M.FREETEXT_VENUE_KEY + 1)
         return M.venue_sentinel(self.spark).unionByName(members)
 
     @cached_property
@@ -60,7 +60,7 @@ class MergedWarehouse(Warehouse):
     @cached_property
     def combo_keys(self) -> DataFrame:
         old = self.stored[COMBO_KEYS].where(F.col("SocietyComboKey") != M.EMPTY_LIST_COMBO_KEY)
-        members = extend_keys(old, M.combo_lists(self.shows), ["SocietyComboValueRaw"], "SocietyComboKey")
+        members = extend_keys(old, M.combo_lists(self.shows), ["SocietyComboValueRaw"], "SocietyComboKey", M.EMPTY_LIST_COMBO_KEY + 1)
         return M.empty_combo(self.spark).unionByName(members).select("SocietyComboValueRaw", "SocietyComboKey")
 
 

@@ -2,6 +2,8 @@
 
 The SQL reads views named like the source tables. It is an independent,
 single-machine statement of each job's result, used to test the Spark jobs.
+Statements over the star schema start with the shared definition that
+``{star}`` stands for.
 """
 
 from __future__ import annotations
@@ -13,4 +15,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    star = (SQL_DIR / "shared" / "star.sql").read_text().rstrip()
+    return {p.stem: p.read_text().replace("{star}", star) for p in sorted(SQL_DIR.glob("*.sql"))}

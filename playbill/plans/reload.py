@@ -110,20 +110,25 @@ def reload_warehouse(w: Warehouse, root: str) -> str:
     return publish(w, root, w.fact)
 
 
+def _row_hash(cols) -> F.Column:
+    # Hashing skips NULLs, so each column's own NULL flag goes in beside it.
+    return F.xxhash64(*[part for c in cols for part in (F.col(c).isNull(), F.col(c))])
+
+
 def _hash_sum(cols) -> F.Column:
     # Order-independent digest of a multiset of rows: the sum of row hashes.
-    return F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))
+    return F.sum(_row_hash(cols).cast("decimal(38,0)"))
 
 
 def show_digests(w: Warehouse) -> DataFrame:
     """(ShowId, Digest) over everything a show's fact rows depend on."""
-    shows = w.shows.select(F.col("id").alias("ShowId"), F.xxhash64(*w.shows.columns).alias("_h"))
+    shows = w.shows.select(F.col("id").alias("ShowId"), _row_hash(w.shows.columns).alias("_h"))
     ranges = E.range_core(w.ranges).groupBy("ShowId").agg(_hash_sum(E.RANGE_CORE_COLUMNS).alias("_r"))
     credits = w.credits.groupBy(F.col("sid").alias("ShowId")).agg(_hash_sum(w.credits.columns).alias("_c"))
     return (
         shows.join(ranges, "ShowId", "left")
         .join(credits, "ShowId", "left")
-        .select("ShowId", F.xxhash64("_h", "_r", "_c").alias("Digest"))
+        .select("ShowId", _row_hash(["_h", "_r", "_c"]).alias("Digest"))
     )
 
 

@@ -72,16 +72,18 @@ def term_days(terms: DataFrame) -> DataFrame:
     from playbill.operators.ranges import interval_days
 
     t = E.extract_terms(terms.distinct())
-    return interval_days(t, "TermStartDate", "TermEndDate", "PerformanceDate").select(
-        "PerformanceDate", F.col("TermNameAndYear").alias("AcademicTermNameAndYear")
-    )
+    return interval_days(
+        t, "TermStartDate", "TermEndDate", D.CALENDAR_FIRST, D.CALENDAR_LAST, "PerformanceDate"
+    ).select("PerformanceDate", F.col("TermNameAndYear").alias("AcademicTermNameAndYear"), F.lit(True).alias("_in_term"))
 
 
 def venue_activity_by_term(w) -> DataFrame:
     """Performances and shows per venue member in each named term (overlaps count in each)."""
     per_day = w.expanded.groupBy("PerformanceDate", "VenueKey", "ShowId").agg(F.count(F.lit(1)).alias("n"))
     named = per_day.join(term_days(w.terms), "PerformanceDate", "left").select(
-        F.coalesce("AcademicTermNameAndYear", F.lit(C.UNDEFINED_TERM)).alias("AcademicTermNameAndYear"),
+        F.when(F.col("_in_term"), F.col("AcademicTermNameAndYear"))
+        .otherwise(F.lit(C.UNDEFINED_TERM))
+        .alias("AcademicTermNameAndYear"),
         "VenueKey",
         "ShowId",
         "PerformanceDate",
@@ -200,8 +202,9 @@ def measure_summary(w) -> DataFrame:
 
 def _per_show(w) -> DataFrame:
     """One row per show with at least one performance, with its constant measures."""
+    stories = [c for c in w.fact_by_show_year.columns if c == "StoryKey"]
     return w.fact_by_show_year.groupBy(
-        "ShowId", "StoryKey", "MinTicketPrice_GBP", "MaxTicketPrice_GBP", "CountOfCast", "CountOfCrew", "CountOfBand"
+        "ShowId", *stories, "MinTicketPrice_GBP", "MaxTicketPrice_GBP", "CountOfCast", "CountOfCrew", "CountOfBand"
     ).agg(F.sum("Performances").alias("Performances"))
 
 

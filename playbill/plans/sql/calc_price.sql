@@ -28,7 +28,7 @@ a AS (
   SELECT PriceRaw,
          list_filter(
            list_transform(
-             list_filter(regexp_extract_all(CleanText, '[0-9.]+'), lambda x: regexp_full_match(x, '[0-9][0-9]*\.?[0-9]*')),
+             list_filter(regexp_extract_all(CleanText, '[0-9.]+'), lambda x: regexp_full_match(x, '[0-9]+\.?[0-9]*')),
              lambda x: TRY_CAST(x AS DECIMAL(38, 2))),
            lambda v: v IS NOT NULL AND v <= 9999999.99) AS amounts
   FROM n)

@@ -1,4 +1,3 @@
--- The five-minute time dimension.
 WITH shows AS (SELECT * FROM show_listings WHERE authorised = 1),
 r AS (
   SELECT CAST(timezone('Europe/London', timezone('UTC',
@@ -81,7 +80,7 @@ price_amounts AS (
                  CASE WHEN regexp_matches(NULLIF(prices, ''), '(drink|wine|beer|free online booking)', 'i') THEN NULLIF(prices, '')
                       ELSE regexp_replace(NULLIF(prices, ''), 'free', '£0', 'gi') END,
                  'donation', '£0', 'gi'), '[0-9.]+'),
-               lambda x: regexp_full_match(x, '[0-9][0-9]*\.?[0-9]*')),
+               lambda x: regexp_full_match(x, '[0-9]+\.?[0-9]*')),
              lambda x: TRY_CAST(x AS DECIMAL(38, 2))),
            lambda v: v IS NOT NULL AND v <= 9999999.99) AS a
   FROM shows),
@@ -124,17 +123,4 @@ fact AS (
          MinTicketPrice_GBP, MaxTicketPrice_GBP, CountOfCast, CountOfCrew, CountOfBand,
          PerformanceDate, ResolvedVenueId,
          CAST(year(PerformanceDate - INTERVAL 9 MONTH) AS INTEGER) AS AcademicYearNum
-  FROM days),
-slots AS (SELECT i * 300 AS s FROM range(0, 288) AS t(i)),
-time_dim AS (
-  SELECT CAST(s // 300 + 1 AS BIGINT) AS TimeKey,
-         lpad(CAST(s // 3600 AS VARCHAR), 2, '0') || ':' || lpad(CAST((s // 60) % 60 AS VARCHAR), 2, '0') || ':00' AS TimeValue,
-         CAST((s // 3600 + 11) % 12 + 1 AS VARCHAR) || ':' || lpad(CAST((s // 60) % 60 AS VARCHAR), 2, '0')
-           || CASE WHEN s // 3600 < 12 THEN 'AM' ELSE 'PM' END AS TimeDisplay_12hr,
-         CAST(s // 3600 AS VARCHAR) || ':' || lpad(CAST((s // 60) % 60 AS VARCHAR), 2, '0') AS TimeDisplay_24hr,
-         CAST((s // 3600 + 11) % 12 + 1 AS INTEGER) AS HourNum_12hr, CAST(s // 3600 AS INTEGER) AS HourNum_24hr,
-         CAST((s // 60) % 60 AS INTEGER) AS MinuteNum, CASE WHEN s // 3600 < 12 THEN 'AM' ELSE 'PM' END AS AmOrPm,
-         CASE WHEN s // 3600 <= 6 THEN 'Night' WHEN s // 3600 <= 11 THEN 'Morning' WHEN s // 3600 <= 17 THEN 'Afternoon'
-              WHEN s // 3600 <= 20 THEN 'Early Evening' ELSE 'Late Evening' END AS TimeOfDayFuzzy
-  FROM slots)
-SELECT * FROM time_dim
+  FROM days)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
+from playbill.functions import text as X
 from playbill.sources.io import read_source
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
@@ -182,3 +183,41 @@ class Warehouse:
             "CountOfCrew",
             "CountOfBand",
         ).agg(F.count(F.lit(1)).alias("Performances"))
+
+
+class ReportRanges(Warehouse):
+    """A warehouse for reports that count performances and never show a surrogate key.
+
+    Story and combination keys are left out, and a venue's key is made from its
+    id, so no dimension is sorted or stored before the report starts. With
+    ``measures`` each range also carries its show's prices and head counts.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, measures: bool = False, sources=None):
+        super().__init__(spark, location, sources)
+        self.measures = measures
+
+    @cached_property
+    def dim_venue(self) -> DataFrame:
+        # Even numbers, so that none meets the key of the typed-in member.
+        members = M.venue_members(self.venues).select(F.shiftleft("VenueId", 1).alias("VenueKey"), "*")
+        return M.venue_sentinel(self.spark).unionByName(members)
+
+    @cached_property
+    def keyed_ranges(self) -> DataFrame:
+        ranges = self.clean_ranges
+        if self.measures:
+            ranges = ranges.join(P.measures_by_show(self.shows, self.participant_counts), "ShowId")
+        return P.with_venue_keys(ranges, self.dim_venue)
+
+    @cached_property
+    def price_texts(self) -> DataFrame:
+        """Distinct price texts of published shows that have a clean range."""
+        priced = self.authorised_shows.select(F.col("id").alias("ShowId"), X.empty_as_null("prices").alias("PriceRaw"))
+        return P.price_texts(priced.join(self.clean_ranges, "ShowId", "left_semi"))
+
+    @cached_property
+    def fact_by_show_year(self) -> DataFrame:
+        keys = [c for c in P.MEASURES if self.measures]
+        years = D.academic_year_num("PerformanceDate").alias("AcademicYearNum")
+        return self.expanded.groupBy("ShowId", years, *keys).agg(F.count(F.lit(1)).alias("Performances"))

@@ -94,3 +94,77 @@ def test_reports_over_published_load_match_rebuilt(spark, scratch_dir):
         got = sorted(map(tuple, report(published).collect()), key=repr)
         want = sorted(map(tuple, report(rebuilt).collect()), key=repr)
         assert got == want, report.__name__
+
+
+def _reloaded_both_ways(spark, scratch_dir, before, after):
+    """The stored fact after an incremental load, and after a full one, with dimension ids for keys."""
+    from playbill.plans.incremental import incremental_reload
+    from playbill.plans.reload import read_table, reload_warehouse
+
+    def told(root, load):
+        t = {n: read_table(spark, root, n, load) for n in ("fct_performances", "dim_venue", "dim_society", "dim_society_combo", "dim_story")}
+        societies = t["dim_society_combo"].join(t["dim_society"], "SocietyKey").select("SocietyComboKey", "SocietyId")
+        rows = t["fct_performances"].join(t["dim_venue"], "VenueKey").join(societies, "SocietyComboKey").join(t["dim_story"], "StoryKey")
+        return sorted(rows.select("ShowId", "PerformanceDateKey", "VenueId", "SocietyId", "StoryName", "CountOfCast").collect())
+
+    merged = f"{scratch_dir}/merged"
+    reload_warehouse(Warehouse.from_frames(spark, **before), merged)
+    first = told(merged, incremental_reload(Warehouse.from_frames(spark, **after), merged))
+    whole = f"{scratch_dir}/whole"
+    return first, told(whole, reload_warehouse(Warehouse.from_frames(spark, **after), whole))
+
+
+def _tiny_sources(spark, lists, credit, societies=(), venues=()):
+    from playbill.sources.schemas import SOURCES
+
+    rows = {
+        "show_listings": [(i + 1, f"Play {i}", None, "drama", text, None, 1) for i, text in enumerate(lists)],
+        "performance_ranges": [(i + 1, "2020-01-10 19:00:00", "2020-01-11", 5, None) for i in range(len(lists))],
+        "show_credits": [(1, 9, *credit, 1)],
+        "societies": [(i, f"Society {i}", f"S{i}", None) for i in societies],
+        "venues": [(i, f"Hall {i}", None, None, None, None, None) for i in venues],
+        "site_users": [],
+        "term_periods": [],
+    }
+    return {name: spark.createDataFrame(rows[name], schema) for name, schema in SOURCES.items()}
+
+
+def test_credit_moved_between_null_columns_is_a_change(spark, scratch_dir):
+    before = _tiny_sources(spark, ["[]"], (None, "cast"))
+    after = _tiny_sources(spark, ["[]"], ("cast", None))
+    merged, whole = _reloaded_both_ways(spark, scratch_dir, before, after)
+    assert merged == whole and merged[0]["CountOfCast"] == 1
+
+
+def test_first_members_never_take_reserved_keys(spark, scratch_dir):
+    before = _tiny_sources(spark, ["[]", "[]"], ("cast", "x"))
+    after = _tiny_sources(spark, ["[]", "[1]"], ("cast", "x"), societies=[1], venues=[5])
+    merged, whole = _reloaded_both_ways(spark, scratch_dir, before, after)
+    assert merged == whole
+    assert {(r["ShowId"], r["SocietyId"], r["VenueId"]) for r in merged} == {(1, -3, 5), (2, 1, 5)}
+
+
+def test_term_without_a_name_stays_without_one(spark):
+    import datetime as dt
+
+    from playbill.plans.dimensions import dim_date
+    from playbill.sources.schemas import TERM_PERIODS
+
+    terms = spark.createDataFrame(
+        [(dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 3), None, None, None),
+         (dt.datetime(2021, 1, 1), dt.datetime(9999, 1, 1), "Aut", "Autumn", "Autumn 2021")],
+        TERM_PERIODS,
+    )
+    names = {str(r["DateValue"]): r["AcademicTermName"] for r in dim_date(spark, terms).collect()}
+    assert names["2020-01-02"] is None
+    assert names["2020-01-03"] == "Undefined"
+    assert names["2049-12-31"] == "Autumn"
+
+
+def test_reports_plan_no_surrogate_keys(spark, data_dir):
+    from playbill import jobs
+
+    for job in (jobs.venue_activity_by_term, jobs.price_tokens, jobs.cast_size_distribution):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        # Stored surrogate keys show as scans of checkpointed rows.
+        assert "LogicalRDD" not in plan, job.__name__
