@@ -34,7 +34,9 @@ def _power_table(base: int, length: int) -> np.ndarray:
     if len(table) < length:
         steps = np.full(max(length, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
-        table = _powers[base] = np.cumprod(steps)
+        table = np.cumprod(steps)
+        if length <= BLOCK_BYTES + 1:  # the table of one very long text is not worth keeping
+            _powers[base] = table
     return table[:length]
 
 
