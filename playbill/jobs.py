@@ -23,7 +23,6 @@ from playbill.plans import reports as A
 from playbill.plans import star as S
 from playbill.plans.warehouse import ReportRanges, Warehouse
 from playbill.session import warehouse_root
-from playbill.sources.io import full_refresh
 
 
 def store_root(spark: SparkSession, source_dir: str) -> str:
@@ -41,9 +40,18 @@ def _ranges(spark: SparkSession, source_dir: str, measures: bool = False) -> Rep
     return ReportRanges(spark, source_dir, measures)
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    full_refresh(df, path)
-    return spark.read.parquet(path)
+def _store(spark: SparkSession, source_dir: str, tables: dict[str, DataFrame], check=None) -> DataFrame:
+    """Stores ``tables`` as one load of their own and returns the first, read back."""
+    name = next(iter(tables))
+    root = f"{store_root(spark, source_dir)}/tables/{name}"
+    return R.read_table(spark, root, name, R.store_tables(spark, root, tables, check))
+
+
+def _latest(spark: SparkSession, source_dir: str) -> Warehouse | None:
+    """The published load of the warehouse, if there is one."""
+    root = store_root(spark, source_dir)
+    load_id = R.current_load(spark, root)
+    return R.PublishedWarehouse(spark, root, source_dir, load_id) if load_id else None
 
 
 # ------------------------------------------------------------------- extracts
@@ -130,7 +138,7 @@ def resolve_society_keys(spark, source_dir):
 def society_bridge(spark, source_dir):
     """Combination-to-member bridge; stored as dim_society_combo."""
     w = _w(spark, source_dir)
-    return _write_and_read(spark, w.society_bridge, f"{store_root(spark, source_dir)}/tables/dim_society_combo")
+    return _store(spark, source_dir, {"dim_society_combo": w.society_bridge})
 
 
 def story_key_map(spark, source_dir):
@@ -141,7 +149,7 @@ def story_key_map(spark, source_dir):
 def install_date_dimension(spark, source_dir):
     """The date dimension with academic terms; stored as dim_date."""
     w = _w(spark, source_dir)
-    return _write_and_read(spark, w.dim_date, f"{store_root(spark, source_dir)}/tables/dim_date")
+    return _store(spark, source_dir, {"dim_date": w.dim_date})
 
 
 def load_dim_society(spark, source_dir):
@@ -155,9 +163,7 @@ def load_dim_society(spark, source_dir):
     )
     if bad:
         raise Q.LoadRejected("society dimension rejected: " + "; ".join(f"{r.ViolationType} {r.EntityId}" for r in bad))
-    root = store_root(spark, source_dir)
-    full_refresh(w.society_bridge, f"{root}/tables/dim_society_combo")
-    return _write_and_read(spark, w.dim_society, f"{root}/tables/dim_society")
+    return _store(spark, source_dir, {"dim_society": w.dim_society, "dim_society_combo": w.society_bridge})
 
 
 def load_dim_venue(spark, source_dir):
@@ -165,7 +171,7 @@ def load_dim_venue(spark, source_dir):
     w = _w(spark, source_dir)
     if w.venues.where(F.col("name").isNull()).limit(1).count():
         raise Q.LoadRejected("venue dimension rejected: a curated venue has no name")
-    return _write_and_read(spark, w.dim_venue, f"{store_root(spark, source_dir)}/tables/dim_venue")
+    return _store(spark, source_dir, {"dim_venue": w.dim_venue})
 
 
 def load_dim_story(spark, source_dir):
@@ -174,17 +180,15 @@ def load_dim_story(spark, source_dir):
     bad = w.dim_story.where(F.col("StoryName").isNull() | F.col("StoryType").isNull()).limit(1).count()
     if bad:
         raise Q.LoadRejected("story dimension rejected: a published show has no title or category")
-    return _write_and_read(spark, w.dim_story, f"{store_root(spark, source_dir)}/tables/dim_story")
+    return _store(spark, source_dir, {"dim_story": w.dim_story})
 
 
 def load_fact_performances(spark, source_dir):
     """The performance fact, stored after its grain and key constraints pass."""
     w = _w(spark, source_dir)
-    path = f"{store_root(spark, source_dir)}/tables/fct_performances"
-    staged = f"{path}-staged"
-    full_refresh(w.fact, staged)
-    R.check_fact(spark, staged)
-    return _write_and_read(spark, spark.read.parquet(staged), path)
+    return _store(
+        spark, source_dir, {"fct_performances": w.fact}, lambda load: R.check_fact(spark, f"{load}/fct_performances")
+    )
 
 
 # ------------------------------------------------------------------- lookups
@@ -294,8 +298,12 @@ def grain_collisions(spark, source_dir):
 
 
 def rowcount_audit(spark, source_dir):
-    """Labelled row counts of source, staging and final tables."""
-    return Q.rowcount_audit(_w(spark, source_dir))
+    """Labelled row counts of source, staging and final tables.
+
+    Final tables are counted as stored by the current load, so that rows lost on
+    the way show up; before the first load, as a load would build them.
+    """
+    return Q.rowcount_audit(_latest(spark, source_dir) or _w(spark, source_dir))
 
 
 # ------------------------------------------------------------------ star
@@ -322,12 +330,16 @@ def export_flat_csv(spark, source_dir):
 def export_star_tables_csv(spark, source_dir):
     """Writes every final table as its own CSV with a header; returns rows written per table.
 
-    Sources that the load would reject are rejected here too, before anything is written.
+    Exports the current load, keys as stored. Before the first load the tables are
+    built for the export, and sources that a load would reject are rejected
+    before anything is written.
     """
-    w = _w(spark, source_dir)
-    R.check_inputs(w)
-    if not Q.grain_collisions(P.venue_resolved_days(w.clean_ranges, w.venues)).isEmpty():
-        raise Q.LoadRejected("export rejected: performances share a fact key")
+    w = _latest(spark, source_dir)
+    if w is None:
+        w = _w(spark, source_dir)
+        R.check_inputs(w)
+        if not Q.grain_collisions(P.venue_resolved_days(w.clean_ranges, w.venues)).isEmpty():
+            raise Q.LoadRejected("export rejected: performances share a fact key")
     tables = {name: getattr(w, attr) for name, attr in R.STORED_TABLES.items()}
     written = S.export_tables(tables, f"{store_root(spark, source_dir)}/export_star")
     return spark.createDataFrame(written, "TableName string, RowCount long")
@@ -362,7 +374,7 @@ def stream_fact_performances(spark, source_dir):
         _w(spark, source_dir), ranges, f"{root}/fct_performances", f"{root}/_checkpoint", f"{root}/_static"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/fct_performances")
+    return SP.fact_rows(spark, f"{root}/fct_performances")
 
 
 def stream_daily_performance_counts(spark, source_dir):

@@ -64,10 +64,10 @@ class MergedWarehouse(Warehouse):
         return M.empty_combo(self.spark).unionByName(members).select("SocietyComboValueRaw", "SocietyComboKey")
 
 
-def affected_shows(merged: MergedWarehouse) -> DataFrame:
-    """Show ids whose fact rows must be recomputed."""
+def affected_shows(merged: MergedWarehouse, digests: DataFrame) -> DataFrame:
+    """Show ids whose fact rows must be recomputed, given the new sources' show digests."""
     old = merged.stored[DIGESTS].alias("o")
-    new = R.show_digests(merged).alias("n")
+    new = digests.alias("n")
     changed = old.join(new, F.col("o.ShowId") == F.col("n.ShowId"), "full_outer").where(
         ~F.col("o.Digest").eqNullSafe(F.col("n.Digest"))
     ).select(F.coalesce("o.ShowId", "n.ShowId").alias("ShowId"))
@@ -94,12 +94,15 @@ def incremental_reload(w: Warehouse, root: str) -> str:
     R.check_inputs(merged)
     load_id = R.new_load_id()
     # Pinned once: both the kept and the recomputed part of the fact read the same set.
-    affected_path = f"{root.rstrip('/')}/loads/{load_id}/_affected_shows"
-    affected_shows(merged).write.mode("overwrite").parquet(affected_path)
+    base = f"{root.rstrip('/')}/loads/{load_id}"
+    R.show_digests(merged).write.mode("overwrite").parquet(f"{base}/{DIGESTS}")
+    digests = spark.read.parquet(f"{base}/{DIGESTS}")
+    affected_path = f"{base}/_affected_shows"
+    affected_shows(merged, digests).write.mode("overwrite").parquet(affected_path)
     affected = spark.read.parquet(affected_path)
     kept = stored["fct_performances"].join(affected, "ShowId", "left_anti")
     fresh_ranges = merged.keyed_ranges.join(affected, "ShowId", "left_semi")
     fresh = P.fact_performances(P.expand_to_days(fresh_ranges))
-    return R.publish(merged, root, kept.unionByName(fresh), load_id)
+    return R.publish(merged, root, kept.unionByName(fresh), load_id, digests)
 
 

@@ -132,8 +132,32 @@ def show_digests(w: Warehouse) -> DataFrame:
     )
 
 
-def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None) -> str:
-    """Writes a complete load around ``fact`` and marks it published once every table is in place."""
+def _mark_published(spark: SparkSession, base: str, load_id: str) -> None:
+    marker = spark.range(1).select(F.lit(load_id).alias("load_id"), F.current_timestamp().alias("published_at"))
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{base}/{MARKER}")
+
+
+def store_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], check=None) -> str:
+    """Writes ``tables`` into a fresh load folder and publishes them together; returns the load id.
+
+    ``check``, if given, gets the folder before it is published and raises to
+    reject it. Until then readers keep seeing the tables of the load before.
+    """
+    load_id = new_load_id()
+    base = f"{_loads(root)}/{load_id}"
+    for name, df in tables.items():
+        full_refresh(df, f"{base}/{name}")
+    if check:
+        check(base)
+    _mark_published(spark, base, load_id)
+    return load_id
+
+
+def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None, digests: DataFrame | None = None) -> str:
+    """Writes a complete load around ``fact`` and marks it published once every table is in place.
+
+    ``digests`` are the show digests of ``w`` if they are already stored in this load.
+    """
     spark = w.spark
     load_id = load_id or new_load_id()
     base = f"{_loads(root)}/{load_id}"
@@ -145,10 +169,10 @@ def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None
     for table, attr in STORED_TABLES.items():
         if table != "fct_performances":
             full_refresh(getattr(w, attr), f"{base}/{table}")
-    full_refresh(show_digests(w), f"{base}/{DIGESTS}")
+    if digests is None:
+        full_refresh(show_digests(w), f"{base}/{DIGESTS}")
     full_refresh(w.combo_keys, f"{base}/{COMBO_KEYS}")
-    marker = spark.range(1).select(F.lit(load_id).alias("load_id"), F.current_timestamp().alias("published_at"))
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{base}/{MARKER}")
+    _mark_published(spark, base, load_id)
     return load_id
 
 

@@ -7,6 +7,8 @@ session has none, which is what happens in tests and local runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Session setting that names the root folder of stored warehouse tables.
@@ -22,10 +24,20 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored tables: the session setting, else under the SQL warehouse folder."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
-        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "playbill")
+        tables = spark.conf.get("spark.sql.warehouse.dir")
+        if tables.removeprefix("file:").rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse"):
+            # Spark's own default when nothing is set.
+            _only_local(spark, WAREHOUSE_CONF)
+        root = _join(tables, "playbill")
     return root
 
 
+def _only_local(spark: SparkSession, setting: str) -> None:
+    """Raises ValueError on a cluster, whose machines would each write to their own disk."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {setting} to a folder that every executor can reach")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Checkpoint folder of the session; sets one beside the warehouse only when none is set."""
     sc = spark.sparkContext
@@ -33,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if not configured and not spark.conf.get(WAREHOUSE_CONF, None):
+        _only_local(spark, CHECKPOINT_CONF)
     target = configured or _join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target

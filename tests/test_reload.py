@@ -168,3 +168,37 @@ def test_reports_plan_no_surrogate_keys(spark, data_dir):
         plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
         # Stored surrogate keys show as scans of checkpointed rows.
         assert "LogicalRDD" not in plan, job.__name__
+
+
+def test_stopped_table_store_leaves_the_tables_before_it(spark, scratch_dir):
+    from playbill.plans.reload import current_load, read_table, store_tables
+
+    def reject(folder):
+        raise RuntimeError("stopped")
+
+    first = {"members": spark.range(3), "bridge": spark.range(4)}
+    load = store_tables(spark, scratch_dir, first)
+    with pytest.raises(RuntimeError, match="stopped"):
+        store_tables(spark, scratch_dir, {"members": spark.range(30), "bridge": spark.range(40)}, reject)
+    assert current_load(spark, scratch_dir) == load
+    assert [read_table(spark, scratch_dir, name).count() for name in first] == [3, 4]
+
+
+def test_audit_and_export_show_what_the_load_stored(spark, scratch_dir):
+    from playbill import jobs
+    from playbill.plans import reload
+
+    source = f"{scratch_dir}/sources"
+    for name, df in _tiny_sources(spark, ["[]", "[1]"], ("cast", "x"), societies=[1], venues=[5]).items():
+        df.write.parquet(f"{source}/{name}.parquet")
+    built = {r["TableName"]: r["RowCount"] for r in jobs.rowcount_audit(spark, source).collect()}
+    jobs.warehouse_reload(spark, source)
+    assert {r["TableName"]: r["RowCount"] for r in jobs.rowcount_audit(spark, source).collect()} == built
+    assert built["fct_performances"] == 4
+
+    # A load that lost a row of its fact.
+    root = jobs.store_root(spark, source)
+    tables = {t: reload.read_table(spark, root, t) for t in (*reload.STORED_TABLES, reload.COMBO_KEYS)}
+    reload.store_tables(spark, root, tables | {"fct_performances": tables["fct_performances"].limit(3)})
+    assert {r["TableName"]: r["RowCount"] for r in jobs.rowcount_audit(spark, source).collect()}["fct_performances"] == 3
+    assert {r["TableName"]: r["RowCount"] for r in jobs.export_star_tables_csv(spark, source).collect()}["fct_performances"] == 3

@@ -1,6 +1,5 @@
 """Jobs without an SQL statement: checked against brute force, exact counts or a round trip."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,4 +115,3 @@ def test_stream_jobs_equal_batch(spark, data_dir):
     want = w.performance_days.groupBy("PerformanceDateKey").agg(
         F.count(F.lit(1)).alias("Performances"), F.count_distinct("ShowId").alias("Shows"))
     assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, want.collect()))
-    assert not math.isnan(0.0)
