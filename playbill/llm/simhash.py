@@ -170,8 +170,7 @@ def _midpoint_links(members: DataFrame, masks: list[int], radius: int) -> DataFr
     Members of a bucket differ only in the bits that their table drops. Two of
     them are within the radius if and only if some number is within half the
     radius of both, so each member is linked to the least owner it shares such a
-    number with. An odd radius has the longer half on one side, so one more bit
-    is tried and the distance checked by the caller's next table is not needed.
+    number with. This needs an even radius.
     """
     spark = members.sparkSession
     flips = []
