@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
+from playbill.plans import curation as V
 from playbill.plans import extract as E
 from playbill.plans import fact as P
+from playbill.plans import people as H
 from playbill.plans import quality as Q
+from playbill.plans import release as L
 from playbill.plans import reload as R
 from playbill.plans import reports as A
 from playbill.plans import star as S
@@ -174,12 +177,15 @@ def load_dim_venue(spark, source_dir):
     return _store(spark, source_dir, {"dim_venue": w.dim_venue})
 
 
+def _check_stories(w: Warehouse) -> None:
+    if not w.dim_story.where(F.col("StoryName").isNull() | F.col("StoryType").isNull()).isEmpty():
+        raise Q.LoadRejected("story dimension rejected: a published show has no title or category")
+
+
 def load_dim_story(spark, source_dir):
     """Story dimension keyed in (author, title) order; NULL title or category fails the load."""
     w = _w(spark, source_dir)
-    bad = w.dim_story.where(F.col("StoryName").isNull() | F.col("StoryType").isNull()).limit(1).count()
-    if bad:
-        raise Q.LoadRejected("story dimension rejected: a published show has no title or category")
+    _check_stories(w)
     return _store(spark, source_dir, {"dim_story": w.dim_story})
 
 
@@ -191,6 +197,13 @@ def load_fact_performances(spark, source_dir):
     )
 
 
+def load_fact_participations(spark, source_dir):
+    """Who took part in which show, by keys that identify nobody; fails where the story dimension does."""
+    w = _w(spark, source_dir)
+    _check_stories(w)
+    return _store(spark, source_dir, {"fact_participations": H.fact_participations(w)})
+
+
 # ------------------------------------------------------------------- lookups
 
 
@@ -361,6 +374,11 @@ def incremental_reload(spark, source_dir):
     return R.read_table(spark, root, "fct_performances", load_id)
 
 
+def publish_release(spark, source_dir):
+    """Reload, audit and CSV export that become current together; returns the audited row counts."""
+    return L.publish_release(_w(spark, source_dir), store_root(spark, source_dir))
+
+
 # -------------------------------------------------------------- streaming
 
 
@@ -448,6 +466,21 @@ def participants_by_year(spark, source_dir):
     return A.participants_by_year(_ranges(spark, source_dir))
 
 
+def participation_retention_by_cohort(spark, source_dir):
+    """How many of those first active in an academic year are active again in each later one."""
+    return H.retention_by_cohort(_w(spark, source_dir))
+
+
+def term_week_profile(spark, source_dir):
+    """Performances and shows week by week in each named term."""
+    return A.term_week_profile(_w(spark, source_dir))
+
+
+def venue_curation_candidates(spark, source_dir):
+    """Typed-in venues by use, each with the nearest curated venue."""
+    return V.venue_candidates(_w(spark, source_dir))
+
+
 def invalid_society_references(spark, source_dir):
     return A.invalid_society_references(_w(spark, source_dir))
 

@@ -104,10 +104,13 @@ def check_fact(spark: SparkSession, staged_fact_path: str) -> None:
 LoadRejected = Q.LoadRejected
 
 
-def reload_warehouse(w: Warehouse, root: str) -> str:
-    """Rebuilds every dimension, the bridge and the fact from ``w``'s sources; returns the load id."""
+def reload_warehouse(w: Warehouse, root: str, check=None) -> str:
+    """Rebuilds every dimension, the bridge and the fact from ``w``'s sources; returns the load id.
+
+    ``check``, if given, gets the load's folder before it is published and raises to reject it.
+    """
     check_inputs(w)
-    return publish(w, root, w.fact)
+    return publish(w, root, w.fact, check=check)
 
 
 def _row_hash(cols) -> F.Column:
@@ -153,10 +156,18 @@ def store_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], c
     return load_id
 
 
-def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None, digests: DataFrame | None = None) -> str:
+def publish(
+    w: Warehouse,
+    root: str,
+    fact: DataFrame,
+    load_id: str | None = None,
+    digests: DataFrame | None = None,
+    check=None,
+) -> str:
     """Writes a complete load around ``fact`` and marks it published once every table is in place.
 
     ``digests`` are the show digests of ``w`` if they are already stored in this load.
+    ``check`` gets the finished folder before that and raises to reject it.
     """
     spark = w.spark
     load_id = load_id or new_load_id()
@@ -172,6 +183,8 @@ def publish(w: Warehouse, root: str, fact: DataFrame, load_id: str | None = None
     if digests is None:
         full_refresh(show_digests(w), f"{base}/{DIGESTS}")
     full_refresh(w.combo_keys, f"{base}/{COMBO_KEYS}")
+    if check:
+        check(base)
     _mark_published(spark, base, load_id)
     return load_id
 

@@ -14,12 +14,13 @@ Shared plan rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playbill.functions import calendar as C
 from playbill.functions import dates as D
 from playbill.operators.graph import connected_components
+from playbill.operators.ranges import interval_days
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
 from playbill.plans.star import first_published_day
@@ -69,8 +70,6 @@ def term_days(terms: DataFrame) -> DataFrame:
     Identical period rows count once; distinct rows that overlap (even under
     the same name) each claim their days.
     """
-    from playbill.operators.ranges import interval_days
-
     t = E.extract_terms(terms.distinct())
     return interval_days(
         t, "TermStartDate", "TermEndDate", D.CALENDAR_FIRST, D.CALENDAR_LAST, "PerformanceDate"
@@ -100,6 +99,48 @@ def venue_activity_by_term(w) -> DataFrame:
     )
 
 
+def _weekdays_since(start: str, day: str, first_such_day: int) -> Column:
+    """How often one weekday occurs from ``start`` to ``day``, both included.
+
+    ``first_such_day`` is the weekday's first date after 1970-01-01, in days.
+    """
+
+    def until(n: Column) -> Column:
+        return F.floor((n - first_such_day) / 7)
+
+    return (until(F.unix_date(day)) - until(F.unix_date(start) - 1)).cast("int")
+
+
+def term_week_profile(w) -> DataFrame:
+    """Performances and shows in each week of each named term, weeks starting on Sunday and on Tuesday.
+
+    Days before a term's first Sunday (or Tuesday) are its week 0. Weeks without
+    performances are listed with 0.
+    """
+    term = ["AcademicTermNameAndYear", "TermStartDate", "TermEndDate"]
+    terms = E.extract_terms(w.terms).select(F.col("TermNameAndYear").alias(term[0]), *term[1:]).dropna().distinct()
+    numbered = interval_days(
+        terms, "TermStartDate", "TermEndDate", D.CALENDAR_FIRST, D.CALENDAR_LAST, "PerformanceDate"
+    ).select(
+        *term,
+        "PerformanceDate",
+        F.explode(
+            F.create_map(
+                F.lit("WeekNumInTerm_SunStart"), _weekdays_since("TermStartDate", "PerformanceDate", 3),
+                F.lit("WeekNumInTerm_TueStart"), _weekdays_since("TermStartDate", "PerformanceDate", 5),
+            )
+        ).alias("Numbering", "WeekNumInTerm"),
+    )
+    week = [*term, "Numbering", "WeekNumInTerm"]
+    weeks = numbered.groupBy(*week).agg(F.min("PerformanceDate").alias("FirstDate"))
+    per_day = w.performance_days.groupBy("PerformanceDate", "ShowId").agg(F.count(F.lit(1)).alias("n"))
+    held = per_day.join(numbered, "PerformanceDate").groupBy(*week).agg(
+        F.sum("n").alias("Performances"), F.count_distinct("ShowId").alias("Shows")
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("Performances", "Shows")]
+    return weeks.join(held, week, "left").select(*week, "FirstDate", *counts)
+
+
 def _published_show_years(w) -> DataFrame:
     """Fact reduced per (show, year) over the rows the flat table keeps.
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playbill import Warehouse
+from playbill.plans import release as L
 from playbill.plans import reload as R
 from playbill.plans.incremental import incremental_reload
 from playbill.plans.quality import LoadRejected
@@ -202,3 +203,18 @@ def test_audit_and_export_show_what_the_load_stored(spark, scratch_dir):
     reload.store_tables(spark, root, tables | {"fct_performances": tables["fct_performances"].limit(3)})
     assert {r["TableName"]: r["RowCount"] for r in jobs.rowcount_audit(spark, source).collect()}["fct_performances"] == 3
     assert {r["TableName"]: r["RowCount"] for r in jobs.export_star_tables_csv(spark, source).collect()}["fct_performances"] == 3
+
+
+def test_release_counts_agree_and_a_failed_one_changes_nothing(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/release"
+    counts = {r.TableName: r[1:] for r in L.publish_release(golden.warehouse(spark), root).collect()}
+    assert counts["fct_performances"] == (11, 11, 11)
+    assert counts["flat_performances"] == (15, 15, 15)
+    assert len(counts) == 8 and all(a == b == c for a, b, c in counts.values())
+    first = R.current_load(spark, root)
+
+    # A table that loses its rows on the way.
+    monkeypatch.setattr(golden.Warehouse, "dim_story", golden.warehouse(spark).dim_story.limit(1))
+    with pytest.raises(R.LoadRejected):
+        L.publish_release(golden.warehouse(spark), root)
+    assert R.current_load(spark, root) == first
