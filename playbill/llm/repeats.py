@@ -2,9 +2,9 @@
 
 Of every run of word positions, the one whose next words hash lowest is kept, so
 two documents with a common passage keep the same positions inside it. The text
-suffixes at these positions are sorted across the cluster; a suffix then stands
-beside those it shares most with. Each is compared with its nearest neighbours
-from other documents, forward from its position and backward before it.
+suffixes at these positions are sorted across the cluster, which brings those that
+start alike together. Among them, every run of words around the positions is
+compared by its hash, so no document hides another however many hold a phrase.
 """
 
 from __future__ import annotations
@@ -13,19 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playbill.llm.words import Block, blocks, mix
-from playbill.session import ensure_checkpoint_dir
 
 #: Words that choose a position by their hash.
 GRAM = 8
-#: Rows on either side of a suffix that it is compared with.
-NEIGHBOURS = 3
 _SUFFIX = "ahead binary, behind binary, doc long, place int"
-_MATCH = "doc long, first int, until int, twin long, part int, ahead binary, behind binary, place int"
+_SPAN = "window long, doc long, first int, until int, twin long"
 
 
 def _least_over(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,11 +48,11 @@ def chosen_positions(words: np.ndarray, text_of: np.ndarray, passage: int) -> np
     least = np.where(text_of[: len(least)] == text_of[passage - 1 : passage - 1 + len(least)], least, 0)
     padded = np.concatenate([np.zeros(window - 1, np.uint64), least, np.zeros(window - 1, np.uint64)])
     most = ~_least_over(~padded, window)
-    # In a run of one repeated word every position ties; evenly spaced ones stand for the run.
+    # In a run of one repeated word every position ties; evenly spaced ones and the last stand for the run.
     opens = np.append(True, (gram[1:] != gram[:-1]) | (text_of[1:n] != text_of[: n - 1]))
     at = np.arange(n)
     since = at - np.maximum.accumulate(np.where(opens, at, 0))
-    chosen = (most == gram) & (since % (passage - GRAM) == 0)
+    chosen = (most == gram) & ((since % (passage - GRAM) == 0) | np.append(opens[1:], True))
     return np.flatnonzero(chosen)
 
 
@@ -75,14 +71,18 @@ def _suffixes(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.Re
             block = Block(part)
             words = block.hash(block.starts, block.ends)
             places = chosen_positions(words, block.text_of, passage)
-            # 16 bits stand for a word and 0 for the text's end; a match needs dozens in a row.
-            codes = (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
 
             def around(steps: np.ndarray) -> np.ndarray:
+                """16 bits for each word at ``steps`` from a position, 0 beyond the text; a match needs dozens in a row."""
                 where = places[:, None] + steps
-                inside = np.clip(where, 0, len(codes) - 1)
+                inside = np.clip(where, 0, len(words) - 1)
                 own = (where == inside) & (block.text_of[inside] == block.text_of[places][:, None])
-                return np.where(own, codes[inside], 0)
+                word = words[inside]
+                # A word that repeats the one nearer to the position gets other bits at each step,
+                # or two words with the same 16 bits would make any two runs of them alike.
+                again = word == words[np.clip(where - np.sign(steps), 0, len(words) - 1)]
+                word = np.where(again, mix(word + steps.astype(np.uint64)), word)
+                return np.where(own, (word >> np.uint64(48)).astype(np.uint16) | np.uint16(1), 0)
 
             if len(places):
                 first = np.searchsorted(block.text_of, np.arange(len(part)))
@@ -99,65 +99,98 @@ def _suffixes(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.Re
             at += len(part)
 
 
-def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of leading words that rows of ``a`` and ``b`` share."""
-    differ = np.concatenate([(a != b) | (a == 0), np.ones((len(a), 1), bool)], axis=1)
-    return differ.argmax(axis=1)
+def _codes(column: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(len(column), width)
 
 
-def _codes(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(len(column), width)
+def _windows(ahead: np.ndarray, behind: np.ndarray, passage: int) -> tuple[np.ndarray, ...]:
+    """(row, steps from the row's position to the window's first word, hash) of each full window around it."""
+    around = np.concatenate([behind[:, ::-1], ahead], axis=1)
+    powers = np.cumprod(np.full(around.shape[1], 0x9E3779B97F4A7C15, np.uint64))
+    inverse = np.cumprod(np.full(around.shape[1], pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
+    total = np.zeros((len(around), around.shape[1] + 1), np.uint64)
+    np.cumsum(mix(around * np.uint64(0xD6E8FEB86659FD93)) * powers, axis=1, out=total[:, 1:])
+    hashes = mix((total[:, passage:] - total[:, :-passage]) * inverse[: around.shape[1] - passage + 1])
+    # Zeros stand only outside the text, so a window is full if both its ends are words.
+    row, at = np.nonzero((around[:, : hashes.shape[1]] != 0) & (around[:, passage - 1 :] != 0))
+    return row, at - behind.shape[1], hashes[row, at].view(np.int64)
+
+
+def _others(window: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by window and document: where the smallest other document with the window is, and if there is one."""
+    new = np.append(True, window[1:] != window[:-1])
+    runs = np.flatnonzero(new | np.append(True, doc[1:] != doc[:-1]))
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    after = np.append(runs[1:], 0)[np.searchsorted(runs, np.arange(len(doc)), "right") - 1]
+    other = np.where(doc != doc[first], first, after)
+    return other, (window[other] == window) & (doc[other] != doc)
+
+
+def _batch(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    kinds = {"long": pa.int64(), "int": pa.int32()}
+    return pa.RecordBatch.from_arrays([pa.array(c).cast(kinds[t]) for c, t in zip(columns, types)], list(names))
 
 
-def _matches(rows: pa.Table, passage: int) -> pa.RecordBatch:
-    """Stretches of at least ``passage`` words that sorted suffixes share with neighbours from other documents."""
-    docs, places = rows["doc"].to_numpy(), rows["place"].to_numpy()
-    ahead, behind = _codes(rows["ahead"], passage), _codes(rows["behind"], passage - GRAM)
-    runs = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
-    run_of = np.searchsorted(runs, np.arange(len(docs)), "right") - 1
-    # Nearest row of another document before each row, and after it.
-    earlier = runs[run_of] - 1
-    later = np.append(runs[1:], len(docs))[run_of]
-    out = []
-    for other in [earlier - k for k in range(NEIGHBOURS)] + [later + k for k in range(NEIGHBOURS)]:
-        here = np.flatnonzero((other >= 0) & (other < len(docs)))
-        # A shared passage holds the words that chose its position.
-        here = here[(ahead[here, :GRAM] == ahead[other[here], :GRAM]).all(axis=1) & (docs[here] != docs[other[here]])]
-        there = other[here]
-        right, left = _same(ahead[here], ahead[there]), _same(behind[here], behind[there])
-        long = right + left >= passage
-        here, there, right, left = here[long], there[long], right[long], left[long]
-        out.append((docs[here], places[here] - left, places[here] + right, docs[there]))
-    doc, first, until, twin = (np.concatenate(c) for c in zip(*out))
-    empty = [pa.nulls(len(doc), t) for t in (pa.int32(), pa.binary(), pa.binary(), pa.int32())]
-    columns = [pa.array(doc), pa.array(first.astype(np.int32)), pa.array(until.astype(np.int32)), pa.array(twin)]
-    return pa.RecordBatch.from_arrays([*columns, *empty], [f.split()[0] for f in _MATCH.split(", ")])
-
-
-def _edge(rows: pa.Table, part: int) -> pa.RecordBatch:
-    none = [pa.nulls(len(rows), t) for t in (pa.int32(), pa.int32(), pa.int64())]
-    own = [pa.concat_arrays(rows[c].chunks) for c in ("doc", "ahead", "behind", "place")]
-    parts = pa.array([part] * len(rows), pa.int32())
-    return pa.RecordBatch.from_arrays([own[0], *none, parts, *own[1:]], [f.split()[0] for f in _MATCH.split(", ")])
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """Matches within one sorted partition, and its outermost suffixes to compare with the next ones."""
-    held, part = None, TaskContext.get().partitionId()
+def _within_batches(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
+    """Spans that sorted suffixes share, and the windows that other batches may have too.
+
+    Suffixes with a common passage start with the same ``GRAM`` words and so stand
+    together. Only the first and the last such group of a batch can go on in
+    another one; their windows are passed on without ``twin``. Of documents that
+    found each other here two are enough for that, without ``until``.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        docs, places = batch["doc"].to_numpy(), batch["place"].to_numpy()
+        ahead, behind = _codes(batch["ahead"], passage), _codes(batch["behind"], passage - GRAM)
+        group = np.cumsum(np.append(False, (ahead[1:, :GRAM] != ahead[:-1, :GRAM]).any(axis=1)))
+        outer = (group == 0) | (group == group[-1])
+        able = np.flatnonzero(outer | (np.bincount(group)[group] > 1))
+        row, steps, window = _windows(ahead[able], behind[able], passage)
+        if not len(row):
+            continue
+        row = able[row]
+        order = np.lexsort((docs[row], window))
+        row, first, window = row[order], (places[row] + steps)[order], window[order]
+        doc = docs[row]
+        other, found = _others(window, doc)
+
+        ends = np.append(True, window[1:] != window[:-1])
+        ends |= np.append(ends[1:], True)
+        on = outer[row] & (ends | ~found)
+        until = pa.array((first + passage)[on], mask=found[on])
+        yield _batch(_SPAN, window[on], doc[on], first[on], until, pa.nulls(int(on.sum())))
+
+        # Windows that follow each other around one suffix make one span.
+        row, first, doc, twin = row[found], first[found], doc[found], doc[other[found]]
+        if len(row):
+            order = np.lexsort((first, row))
+            row, first, doc, twin = row[order], first[order], doc[order], twin[order]
+            opens = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (first[1:] != first[:-1] + 1)))
+            last = np.append(opens[1:], len(row)) - 1
+            doc = doc[opens]
+            yield _batch(_SPAN, doc, doc, first[opens], first[last] + passage, np.minimum.reduceat(twin, opens))
+
+
+def _across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All spans, with those of passed-on windows, which come sorted by window and document."""
+    held = None
     for batch in batches:
-        new = pa.Table.from_batches([batch])
-        if not len(new):
+        yield batch.filter(batch["twin"].is_valid())
+        rows = pa.Table.from_batches([batch.filter(batch["twin"].is_null())])
+        rows = (rows if held is None else pa.concat_tables([held, rows])).combine_chunks()
+        if not len(rows):
             continue
-        if held is None:
-            yield _edge(new.slice(0, NEIGHBOURS), part)
-        rows = new if held is None else pa.concat_tables([held, new]).combine_chunks()
-        yield _matches(rows, passage)
-        # The last rows still need their later neighbours, and the next ones their earlier neighbours.
-        docs = rows["doc"].to_numpy()
-        others = np.flatnonzero(docs != docs[-1])
-        held = rows.slice(max(0, int(others[-1]) - 2 * NEIGHBOURS) if len(others) else 0)
-    if held is not None:
-        yield _edge(held.slice(max(0, len(held) - NEIGHBOURS)), part)
+        window, doc = rows["window"].to_numpy(), rows["doc"].to_numpy()
+        other, found = _others(window, doc)
+        hit = np.flatnonzero(found & rows["until"].is_valid().to_numpy())
+        spans = rows.take(pa.array(hit))
+        yield _batch(_SPAN, *(spans[c].combine_chunks() for c in ("window", "doc", "first", "until")), doc[other[hit]])
+        # Rows still to come may share the last window with its smallest document.
+        lead = np.searchsorted(window, window[-1])
+        held = rows.filter(pa.array((window == window[-1]) & (doc == doc[lead])))
 
 
 def repeated_passages(
@@ -166,24 +199,22 @@ def repeated_passages(
     """(``id_col``, first_word, until_word, words, twin_id): passages that another document also has.
 
     A passage has at least ``passage`` words in common, A-Z taken as a-z and any
-    white space between words. ``twin_id`` is the smallest id of a document found
-    beside it. Overlapping finds in a document are one passage. Null and shorter
+    white space between words. ``twin_id`` is one of the documents that share at least
+    ``passage`` words of it, the smallest id met. Overlapping finds in a document are one passage. Null and shorter
     texts have none. Ids must be whole numbers; rows without one take no part.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     order = ["ahead", "behind", "doc", "place"]
-    found = (
+    spans = (
         rows.mapInArrow(lambda it: _suffixes(it, passage), _SUFFIX)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(lambda it: _neighbours(it, passage), _MATCH)
-        .checkpoint()
+        .mapInArrow(lambda it: _within_batches(it, passage), _SPAN)
+        .repartition("window")
+        .sortWithinPartitions("window", "doc")
+        .mapInArrow(_across_batches, _SPAN)
+        .select("doc", "first", "until", "twin")
     )
-    # A few suffixes for each partition meet here, in sorted order.
-    edges = found.where("part is not null").select(*order).coalesce(1).sortWithinPartitions(*order)
-    across = edges.mapInArrow(lambda it: _neighbours(it, passage), _MATCH)
-    spans = found.union(across).where("part is null").select("doc", "first", "until", "twin")
 
     before = Window.partitionBy("doc").orderBy("first", "until", "twin")
     reach = F.max("until").over(before.rowsBetween(Window.unboundedPreceding, -1))

@@ -20,6 +20,16 @@ def shared_words(texts, passage):
     return dict(out)
 
 
+def found_words(docs):
+    """Word positions of each document inside the passages found."""
+    found = defaultdict(set)
+    for row in repeated_passages(docs).collect():
+        assert row["words"] == row["until_word"] - row["first_word"] >= 50
+        assert row["twin_id"] != row["doc_id"]
+        found[row["doc_id"]].update(range(row["first_word"], row["until_word"]))
+    return dict(found)
+
+
 def test_equals_brute_force(spark, prose):
     common, line = prose(1, 51), prose(2, 120)
     texts = {i: prose(100 + i, 30 + 7 * i) for i in range(40)}
@@ -29,12 +39,40 @@ def test_equals_brute_force(spark, prose):
         texts[i] = f"{line} {texts[i]}"
     texts |= {50: texts[3], 51: texts[3], 52: None, 53: "", 54: prose(2, 49), 55: "la " * 200, 56: "la " * 90, 57: prose(9, 3000)}
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], SCHEMA).repartition(5)
-    found = defaultdict(set)
-    for row in repeated_passages(docs).collect():
-        assert row["words"] == row["until_word"] - row["first_word"] >= 50
-        assert row["twin_id"] != row["doc_id"]
-        found[row["doc_id"]].update(range(row["first_word"], row["until_word"]))
-    assert dict(found) == shared_words(texts, 50)
+    assert found_words(docs) == shared_words(texts, 50)
+
+
+def test_phrase_in_many_documents_hides_no_passage(spark, prose):
+    texts = {}
+    for k in range(12):
+        passage = prose(k, 52)
+        end = " ".join(passage.split()[-30:])
+        for i in range(14):
+            own = prose(1000 + 20 * k + i, 60)
+            texts[20 * k + i] = f"{own} {passage if i in (3, 9) else end} {own[::-1]}"
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], SCHEMA)
+    wanted = shared_words(texts, 50)
+    assert len(wanted) == 24
+    assert found_words(docs) == wanted
+
+
+def test_passages_across_small_batches(spark, prose):
+    line = prose(1, 70)
+    texts = {i: f"{prose(100 + i, 40)} {line} {prose(200 + i, 40)}" for i in range(30)}
+    texts |= {i: f"{'la ' * i} {prose(3, 40)}" for i in range(30, 130, 9)}
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], SCHEMA)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        assert found_words(docs) == shared_words(texts, 50)
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_runs_of_different_words_are_not_shared(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " * 60, 0) for i in range(1000)], SCHEMA)
+    assert found_words(docs) == {}
 
 
 def test_empty_table(spark):
