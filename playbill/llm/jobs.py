@@ -114,5 +114,5 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passages of at least 50 words that a document shares with another one."""
+    """Passages of at least 50 words that a document shares with another one or repeats itself."""
     return repeats.repeated_passages(_table(spark, source_dir, "documents"))

@@ -1,10 +1,14 @@
-"""Passages that several documents share, by a sparse suffix array.
+"""Passages that occur again, in other documents or in the same one.
 
-Of every run of word positions, the one whose next words hash lowest is kept, so
-two documents with a common passage keep the same positions inside it. The text
-suffixes at these positions are sorted across the cluster, which brings those that
-start alike together. Among them, every run of words around the positions is
+Those that several documents share are found by a sparse suffix array. Of every
+run of word positions, the one whose next words hash lowest is kept, so two
+documents with a common passage keep the same positions inside it. The text suffixes
+at these positions are sorted across the cluster, which brings those that start alike
+together. Among them, every run of words around the positions is
 compared by its hash, so no document hides another however many hold a phrase.
+
+A passage that one document repeats needs no other document: all runs of words of
+a text are compared where the text is read.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from playbill.llm.words import Block, blocks, mix
 #: Words that choose a position by their hash.
 GRAM = 8
 _SUFFIX = "ahead binary, behind binary, doc long, place int"
+_OWN = "doc long, first_word int, until_word int"
 _SPAN = "window long, doc long, first int, until int, twin long"
 
 
@@ -103,14 +108,20 @@ def _codes(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(len(column), width)
 
 
+def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` values along the last axis."""
+    size = words.shape[-1]
+    powers = np.cumprod(np.full(size, 0x9E3779B97F4A7C15, np.uint64))
+    inverse = np.cumprod(np.full(size, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
+    total = np.zeros((*words.shape[:-1], size + 1), np.uint64)
+    np.cumsum(words * powers, axis=-1, out=total[..., 1:])
+    return mix((total[..., width:] - total[..., :-width]) * inverse[: size - width + 1])
+
+
 def _windows(ahead: np.ndarray, behind: np.ndarray, passage: int) -> tuple[np.ndarray, ...]:
     """(row, steps from the row's position to the window's first word, hash) of each full window around it."""
     around = np.concatenate([behind[:, ::-1], ahead], axis=1)
-    powers = np.cumprod(np.full(around.shape[1], 0x9E3779B97F4A7C15, np.uint64))
-    inverse = np.cumprod(np.full(around.shape[1], pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
-    total = np.zeros((len(around), around.shape[1] + 1), np.uint64)
-    np.cumsum(mix(around * np.uint64(0xD6E8FEB86659FD93)) * powers, axis=1, out=total[:, 1:])
-    hashes = mix((total[:, passage:] - total[:, :-passage]) * inverse[: around.shape[1] - passage + 1])
+    hashes = _run_hashes(mix(around * np.uint64(0xD6E8FEB86659FD93)), passage)
     # Zeros stand only outside the text, so a window is full if both its ends are words.
     row, at = np.nonzero((around[:, : hashes.shape[1]] != 0) & (around[:, passage - 1 :] != 0))
     return row, at - behind.shape[1], hashes[row, at].view(np.int64)
@@ -193,10 +204,43 @@ def _across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         held = rows.filter(pa.array((window == window[-1]) & (doc == doc[lead])))
 
 
+def _own_repeats(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of each text whose windows of ``passage`` words all occur again in the same text."""
+    for batch in batches:
+        ids, at = batch.column(0).to_numpy(zero_copy_only=False), 0
+        for part in blocks(batch.column(1)):
+            block = Block(part)
+            if len(block) > passage:
+                text = block.text_of[: len(block) - passage + 1]
+                hashes = _run_hashes(block.hash(block.starts, block.ends), passage)
+                starts = np.flatnonzero(text == block.text_of[passage - 1 :])
+                key = mix(hashes[starts] + text[starts].astype(np.uint64))
+                order = np.argsort(key)
+                same = key[order[1:]] == key[order[:-1]]
+                again = np.zeros(len(key), bool)
+                again[order[1:][same]] = again[order[:-1][same]] = True
+                starts = starts[again]
+                if len(starts):
+                    owner = text[starts]
+                    opens = np.flatnonzero(
+                        np.append(True, (owner[1:] != owner[:-1]) | (starts[1:] > starts[:-1] + passage))
+                    )
+                    last = np.append(opens[1:], len(starts)) - 1
+                    owner = owner[opens]
+                    begin = np.searchsorted(block.text_of, owner)
+                    doc = ids[at : at + len(part)][owner].astype(np.int64)
+                    yield _batch(_OWN, doc, starts[opens] - begin, starts[last] + passage - begin)
+            at += len(part)
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = 50
 ) -> DataFrame:
-    """(``id_col``, first_word, until_word, words, twin_id): passages that another document also has.
+    """(``id_col``, first_word, until_word, words, twin_id, within_document): passages that occur again.
+
+    Where ``within_document`` is false, another document also has the passage; where it
+    is true, the document itself repeats it, and ``twin_id`` is its own id. One passage can
+    be reported both ways.
 
     A passage has at least ``passage`` words in common, A-Z taken as a-z and any
     white space between words. ``twin_id`` is one of the documents that share at least
@@ -219,15 +263,20 @@ def repeated_passages(
     before = Window.partitionBy("doc").orderBy("first", "until", "twin")
     reach = F.max("until").over(before.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.coalesce((F.col("first") > reach).cast("int"), F.lit(1)))
-    return (
+    shared = (
         opened.withColumn("passage", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc", "passage")
         .agg(F.min("first").alias("first_word"), F.max("until").alias("until_word"), F.min("twin").alias("twin_id"))
-        .select(
-            F.col("doc").alias(id_col),
-            "first_word",
-            "until_word",
-            (F.col("until_word") - F.col("first_word")).alias("words"),
-            "twin_id",
-        )
+        .select("doc", "first_word", "until_word", "twin_id", F.lit(False).alias("within_document"))
+    )
+    own = rows.mapInArrow(lambda it: _own_repeats(it, passage), _OWN).select(
+        "*", F.col("doc").alias("twin_id"), F.lit(True).alias("within_document")
+    )
+    return shared.union(own).select(
+        F.col("doc").alias(id_col),
+        "first_word",
+        "until_word",
+        (F.col("until_word") - F.col("first_word")).alias("words"),
+        "twin_id",
+        "within_document",
     )

@@ -20,12 +20,12 @@ def shared_words(texts, passage):
     return dict(out)
 
 
-def found_words(docs):
-    """Word positions of each document inside the passages found."""
+def found_words(docs, within=False):
+    """Word positions of each document inside the passages it shares, or repeats itself."""
     found = defaultdict(set)
-    for row in repeated_passages(docs).collect():
+    for row in repeated_passages(docs).where(f"within_document = {within}").collect():
         assert row["words"] == row["until_word"] - row["first_word"] >= 50
-        assert row["twin_id"] != row["doc_id"]
+        assert (row["twin_id"] == row["doc_id"]) == within
         found[row["doc_id"]].update(range(row["first_word"], row["until_word"]))
     return dict(found)
 
@@ -75,5 +75,21 @@ def test_runs_of_different_words_are_not_shared(spark):
     assert found_words(docs) == {}
 
 
+def test_repeats_within_a_document(spark, prose):
+    block, line = prose(1, 30), prose(2, 50)
+    texts = {
+        1: f"{prose(3, 20)} {block} {block} {block} {prose(4, 9)}",
+        2: f"{line} {prose(5, 70)} {line.upper()}",
+        3: f"{line} {prose(6, 70)}",
+        4: "la " * 50,
+        5: "la " * 51,
+        6: None,
+        7: prose(7, 400),
+    }
+    wanted = {1: set(range(20, 110)), 2: {*range(50), *range(120, 170)}, 5: set(range(51))}
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], SCHEMA).coalesce(1)
+    assert found_words(docs, within=True) == wanted
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
