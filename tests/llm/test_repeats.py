@@ -91,5 +91,11 @@ def test_repeats_within_a_document(spark, prose):
     assert found_words(docs, within=True) == wanted
 
 
+def test_no_task_reads_all_suffixes(spark, prose):
+    docs = spark.createDataFrame([(i, prose(i % 5, 60), 0) for i in range(10)], SCHEMA)
+    plan = repeated_passages(docs)._jdf.queryExecution().toString()
+    assert "Coalesce 1" not in plan and "SinglePartition" not in plan
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
