@@ -28,12 +28,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents that are in no language: those without text or without any letter.
 
-    Without a single labelled document nothing can be told apart, and all stay.
+    Without a single labelled document no language can be told from another, but
+    documents without text or letters are dropped all the same.
     """
     share_package(spark)
     model = language.learn_languages(docs)
     if not model.labels:
-        return docs
+        return docs.where(F.col("text").rlike(language.LETTER))
     found = docs.select(F.struct("*").alias("doc"), language.language_of(docs, "text", model).alias("found"))
     return found.where(F.col("found.lang") != language.UNKNOWN).select("doc.*")
 

@@ -26,6 +26,8 @@ UNKNOWN = "und"
 RESULT = "lang string, score double, words map<string,bigint>"
 
 _LETTER = re.compile(r"[^\W\d_]")
+#: The same characters for Spark's ``rlike``.
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
 _LETTER_BYTE = np.zeros(256, bool)
 _LETTER_BYTE[65:91] = _LETTER_BYTE[97:123] = _LETTER_BYTE[128:] = True
 

@@ -21,3 +21,12 @@ def test_stages_take_effect(spark, scratch_dir, prose):
     assert rows[32]["n_chars"] == len(rows[32]["text"])
     final = corpus_pipeline.run(spark, scratch_dir)
     assert {r["doc_id"] for r in final.collect()} == set(rows) and "ids" in final.columns
+
+
+def test_texts_without_letters_go_even_without_labels(spark, scratch_dir):
+    texts = ["some words", None, "", "12 ?_", "число", "7 ½"]
+    rows = [(i, t, lang) for lang in (None, "xx") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for part in (docs.where("lang is null"), docs.where("lang = 'xx'")):
+        kept = corpus_pipeline.keep_languages(spark, part, scratch_dir)
+        assert {r["doc_id"] for r in kept.collect()} == {0, 4, 5}
