@@ -20,17 +20,26 @@ def labelled_sample(
 ) -> pa.Table:
     """About ``per_label`` texts of each label, as columns (text, label), in id order.
 
-    Rows come from outside the held-out fold and have a label and a text of at
-    most ``max_chars`` characters. Labels are counted first; a hash of the id then
-    keeps the right share of each, so nothing is sorted or gathered to choose, and
-    ``per_label`` x labels x ``max_chars`` bounds what reaches the driver.
+    Rows come from outside the held-out fold and have a label and a text. Texts of
+    at most ``max_chars`` characters are taken first; a label with fewer than
+    ``per_label`` of them is filled up with the openings of longer ones, cut after
+    the last whole word within ``max_chars``. Texts are counted first; a hash of the
+    id then keeps the right share of each label, so nothing is sorted or gathered to
+    choose, and ``per_label`` x labels x ``max_chars`` bounds what reaches the driver.
     """
     able = rows.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")
-    ).where(~held_out("id") & F.col("label").isNotNull() & (F.length("text") <= max_chars))
-    counts = {r["label"]: r["count"] for r in able.groupBy("label").count().collect()}
+        F.col(id_col).alias("id"),
+        F.col(text_col).alias("text"),
+        F.col(label_col).alias("label"),
+        (F.length(text_col) > max_chars).alias("long"),
+    ).where(~held_out("id") & F.col("label").isNotNull() & F.col("text").isNotNull())
+    counts = {(r["label"], r["long"]): r["count"] for r in able.groupBy("label", "long").count().collect()}
     place = F.pmod(F.xxhash64(F.lit(_SAMPLE_SEED), "id"), F.lit(1 << 31)) / F.lit(1 << 31)
     chosen = F.lit(False)
-    for label, count in counts.items():
-        chosen = chosen | ((F.col("label") == label) & (place < per_label / count))
-    return able.where(chosen).toArrow().sort_by([("id", "ascending"), ("text", "ascending")]).select(["text", "label"])
+    for (label, long), count in counts.items():
+        wanted = per_label - counts.get((label, False), 0) if long else per_label
+        if wanted > 0:
+            chosen = chosen | ((F.col("label") == label) & (F.col("long") == long) & (place < wanted / count))
+    opening = F.regexp_replace(F.substring("text", 1, max_chars), r"\s\S*\z", "")
+    sample = able.where(chosen).select("id", F.when(F.col("long"), opening).otherwise(F.col("text")).alias("text"), "label")
+    return sample.toArrow().sort_by([("id", "ascending"), ("text", "ascending")]).select(["text", "label"])

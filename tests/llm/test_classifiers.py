@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from playbill.llm.language import language_of, learn_languages
 from playbill.llm.quality import learn_quality, quality_score
-from playbill.llm.samples import held_out
+from playbill.llm.samples import held_out, labelled_sample
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 # Made-up word endings stand for languages.
@@ -40,6 +40,21 @@ def test_languages_without_labels(spark):
     assert learn_languages(docs.limit(0)).labels == ()
 
 
+def test_labels_with_only_long_texts_are_learned(spark):
+    draw = random.Random(7)
+    rows = [(i, sentence(draw, "aa", 30), "aa", "") for i in range(60)]
+    rows += [(i, sentence(draw, "bb", 3000), "bb", "") for i in range(60, 75)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert docs.where("lang = 'bb' and length(text) <= 20000").count() == 0
+    model = learn_languages(docs)
+    assert model.labels == ("aa", "bb")
+    new = spark.createDataFrame([(1, sentence(draw, "bb", 30), None, "")], SCHEMA)
+    assert new.select(language_of(new, "text", model).alias("f")).first()["f"]["lang"] == "bb"
+    sample = labelled_sample(docs, "doc_id", "text", "lang", 100, 20_000).to_pylist()
+    whole = set(" ".join(r[1] for r in rows).split())
+    assert all(len(r["text"]) <= 20_000 and whole.issuperset(r["text"].split()) for r in sample)
+
+
 def test_quality_on_held_out_rows(spark):
     draw = random.Random(8)
     rows, labels = [], []
