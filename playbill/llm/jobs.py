@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playbill.llm import archives, decontaminate, language, pieces, quality, repeats, secret_scan, shards, simhash, topk
+from playbill.llm import vector_codes
 from playbill.llm.samples import held_out
+from playbill.llm.token_counts import token_count
 from playbill.llm.workers import share_package
 from playbill.session import ensure_checkpoint_dir
 from playbill.sources.io import source_path
@@ -116,3 +118,21 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of at least 50 words that a document shares with another one or repeats itself."""
     return repeats.repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen-byte code of every vector with its squared error, alone and summed by label."""
+    ensure_checkpoint_dir(spark)
+    return vector_codes.compress(_table(spark, source_dir, "embeddings")).drop("label")
+
+
+def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1,024 tokens.
+
+    ``tokenizer_path`` defaults to the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = _table(spark, source_dir, "documents")
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    counted = docs.select("doc_id", size.alias("n_bytes"), token_count(docs, "text", path).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)

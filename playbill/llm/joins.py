@@ -1,4 +1,4 @@
-"""Sends a table to every task only after counting its rows."""
+"""Joins whose tables are broadcast only after their rows were counted."""
 
 from __future__ import annotations
 
@@ -15,3 +15,18 @@ def sized(df: DataFrame) -> DataFrame:
     Counting runs its plan, so ``df`` should be stored or cheap.
     """
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size_col: str, hot: int = 100_000) -> DataFrame:
+    """Left join of ``rows`` to the one row that ``groups`` has per key, without gathering a large group.
+
+    ``size_col`` of ``groups`` says how many rows each key has. Keys with more than
+    ``hot`` rows are broadcast: a table of N rows has at most N / ``hot`` of them. Only
+    rows of smaller keys are shuffled. Keys must not be null.
+    """
+    large = F.broadcast(groups.where(F.col(size_col) > hot).withColumn("_large", F.lit(True)))
+    marked = rows.join(large, keys, "left")
+    added = [c for c in groups.columns if c not in keys]
+    done = marked.where("_large").drop("_large")
+    rest = marked.where("_large is null").drop("_large", *added)
+    return done.unionByName(rest.join(groups.where(F.col(size_col) <= hot), keys, "left"))
