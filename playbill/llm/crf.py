@@ -32,6 +32,19 @@ class _Steps:
         return self.first + self.lengths - 1
 
 
+@dataclass(frozen=True)
+class Ragged:
+    """Features of which words have different numbers: a bucket and the word it belongs to, in word order."""
+
+    features: np.ndarray
+    words: np.ndarray
+
+    def between(self, a: int, b: int) -> Ragged:
+        """Those of the words from ``a`` up to ``b``, numbered from 0."""
+        lo, hi = np.searchsorted(self.words, [a, b])
+        return Ragged(self.features[lo:hi], self.words[lo:hi] - a)
+
+
 @dataclass(frozen=True)
 class ChainModel:
     """``emission``: feature buckets x labels; ``transition``: label x next label."""
@@ -40,11 +53,15 @@ class ChainModel:
     emission: np.ndarray
     transition: np.ndarray
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Words x labels: the summed weights of each word's features (slots x words)."""
+    def scores(self, features: np.ndarray, more: Ragged | None = None) -> np.ndarray:
+        """Words x labels: the summed weights of each word's features (slots x words, and ``more``)."""
         total = np.zeros((features.shape[1], len(self.labels)), np.float32)
         for slot in features:
             total += self.emission[slot]
+        if more is not None and len(more.features):
+            first = np.flatnonzero(np.append(True, more.words[1:] != more.words[:-1]))
+            for k in range(len(self.labels)):
+                total[more.words[first], k] += np.add.reduceat(self.emission[more.features, k], first)
         return total
 
     def marginals(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -103,10 +120,11 @@ def fit(
     parts: int = 8,
     rate: float = 0.5,
     least_seen: int = 1,
+    more: Ragged | None = None,
 ) -> ChainModel:
     """Maximises the likelihood of ``gold`` label indexes by adaptive gradient steps.
 
-    ``features`` is slots x words. Each pass makes one step for each of
+    ``features`` is slots x words, and ``more`` may add others. Each pass makes one step for each of
     ``parts`` sets of whole sentences. Features seen fewer than ``least_seen``
     times keep no weight, so that single words are not learned by heart.
     Without words the weights stay zero.
@@ -115,18 +133,20 @@ def fit(
     emission, transition = np.zeros((buckets, n), np.float32), np.zeros((n, n), np.float32)
     seen_e, seen_t = np.full((buckets, n), 1e-6, np.float32), np.full((n, n), 1e-6, np.float32)
     model = ChainModel(tuple(labels), emission, transition)
-    common = (np.bincount(features.ravel(), minlength=buckets) >= least_seen)[:, None]
+    more = more or Ragged(np.zeros(0, np.int32), np.zeros(0, np.int64))
+    common = np.bincount(features.ravel(), minlength=buckets) + np.bincount(more.features, minlength=buckets)
+    common = (common >= least_seen)[:, None]
     cuts = np.unique(np.append(starts[:: max(1, -(-len(starts) // parts))], len(gold)))
     for _ in range(passes):
         for a, b in zip(cuts[:-1], cuts[1:]):
             own = starts[(starts >= a) & (starts < b)] - a
-            slots, truth = features[:, a:b], gold[a:b]
-            chance, pairs = model._sweep(model.scores(slots), own)
+            slots, rest, truth = features[:, a:b], more.between(a, b), gold[a:b]
+            chance, pairs = model._sweep(model.scores(slots, rest), own)
             miss = np.eye(n)[truth] - chance
-            flat = slots.ravel()
-            step = np.stack(
-                [np.bincount(flat, np.tile(miss[:, k], len(slots)), buckets) for k in range(n)], axis=1
-            ).astype(np.float32) * common / len(truth)
+            flat = np.concatenate([slots.ravel(), rest.features])
+            word = np.concatenate([np.tile(np.arange(len(truth)), len(slots)), rest.words])
+            step = np.stack([np.bincount(flat, miss[word, k], buckets) for k in range(n)], axis=1)
+            step = step.astype(np.float32) * common / len(truth)
             seen_e += step * step
             emission += rate * step / np.sqrt(seen_e)
             inner = np.ones(len(truth), bool)

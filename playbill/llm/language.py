@@ -2,7 +2,7 @@
 
 A linear-chain conditional random field labels every word. Its features are
 the word itself (a learned lexicon), its first and last letters (affixes) and
-the letters in its middle; learned transitions say how likely neighbouring
+all its character n-grams; learned transitions say how likely neighbouring
 words share a language. The forward-backward algorithm gives each word a
 probability for each language, and a document takes the language with the
 highest mean over its words.
@@ -10,10 +10,9 @@ highest mean over its words.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,29 +24,41 @@ BUCKETS = 1 << 18
 UNKNOWN = "und"
 RESULT = "lang string, score double, words map<string,bigint>"
 
-_LETTER = re.compile(r"[^\W\d_]")
-#: The same characters for Spark's ``rlike``.
-LETTER = r"[\p{L}\p{Nl}\p{No}]"
+#: A letter, for ``regex`` as for Spark's ``rlike``; digits, fractions and superscripts are none.
+LETTER = r"\p{L}"
+_LETTER = regex.compile(LETTER)
+#: Bytes of a character n-gram.
+GRAM = 3
 _LETTER_BYTE = np.zeros(256, bool)
 _LETTER_BYTE[65:91] = _LETTER_BYTE[97:123] = _LETTER_BYTE[128:] = True
 
 
 def word_features(block: Block) -> np.ndarray:
-    """Feature buckets of every word, slots x words: whole word, two prefixes, two suffixes, middle."""
+    """Feature buckets of every word, slots x words: whole word, two prefixes, two suffixes."""
     s, e = block.starts, block.ends
-    middle = (s + e) // 2
     ranges = [
         (s, e),
         (s, np.minimum(s + 2, e)),
         (s, np.minimum(s + 4, e)),
         (np.maximum(e - 2, s), e),
         (np.maximum(e - 4, s), e),
-        (np.maximum(middle - 2, s), np.minimum(middle + 2, e)),
     ]
     slots = [(block.hash(a, b) + np.uint64(k * 0x9E3779B1)) for k, (a, b) in enumerate(ranges)]
     return np.stack([(mix(h) % np.uint64(BUCKETS)).astype(np.int32) for h in slots])
 
 
+def word_grams(block: Block) -> crf.Ragged:
+    """Buckets of every run of :data:`GRAM` bytes within each word, A-Z taken as a-z."""
+    counts = np.maximum(block.ends - block.starts - GRAM + 1, 0)
+    words = np.repeat(np.arange(len(block)), counts)
+    at = np.arange(len(words)) + np.repeat(block.starts - np.cumsum(counts) + counts, counts)
+    data, value = block.lowered(), np.zeros(len(words), np.uint32)
+    for k in range(GRAM):
+        value = value << np.uint32(8) | data[at + k]
+    value = (value + np.uint32(1)) * np.uint32(2654435761)
+    return crf.Ragged((value >> np.uint32(33 - BUCKETS.bit_length())).astype(np.int32), words)
+
+
 def learn_languages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -58,23 +69,23 @@ def learn_languages(
 ) -> crf.ChainModel:
     """Fits the word labeller on about ``per_language`` documents of each language.
 
-    Every word of a training document carries the document's language. Rows
+    Texts are learned whole; those beyond ``max_chars`` characters only where a language has
+    too few shorter ones. Every word of a training document carries the document's language. Rows
     without text or language, and the held-out fold, are never learned from.
     """
     sample = labelled_sample(docs, id_col, text_col, lang_col, per_language, max_chars)
     labels = sorted(set(sample["label"].to_pylist()))
     block = Block(sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string()))
     gold = np.searchsorted(labels, np.array(sample["label"].to_pylist(), dtype=object)) if labels else np.zeros(0)
-    return crf.fit(
-        word_features(block), gold.astype(np.int64)[block.text_of], block.sentences(), labels, BUCKETS
-    )
+    gold = gold.astype(np.int64)[block.text_of]
+    return crf.fit(word_features(block), gold, block.sentences(), labels, BUCKETS, more=word_grams(block))
 
 
 def _label(texts: pa.Array, model: crf.ChainModel) -> tuple[list, list, np.ndarray]:
     block, n = Block(texts), len(model.labels)
     sums, words = np.zeros((len(texts), n)), np.zeros((len(texts), n), np.int64)
     if len(block):
-        chance = model.marginals(model.scores(word_features(block)), block.sentences())
+        chance = model.marginals(model.scores(word_features(block), word_grams(block)), block.sentences())
         worded = block.count(_LETTER_BYTE) > 0
         likely = chance.argmax(axis=1)
         for k in range(n):

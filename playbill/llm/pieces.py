@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playbill.llm.words import blocks
+from playbill.llm.workers import keep_for_stage
 
 _GAP = "▁"
 _WORD = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
-#: Distinct words that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+#: Distinct words that a worker remembers before it starts anew, and their greatest length (about 100 MB).
+REMEMBERED, MEMORABLE = 450_000, 40
 
 
 class PieceEncoder:
@@ -128,21 +129,14 @@ class PieceEncoder:
         fresh = set().union(*(w for w in split if w)).difference(self.known)
         self._learn(list(fresh))
         known = self.known.__getitem__
-        return [
+        coded = [
             b"".join([begin, *(map(known, w) if w is not None else [np.array(self.merge(t), "<u4").tobytes()]), end])
             for w, t in zip(split, normal)
         ]
-
-
-_encoders: dict[bytes, PieceEncoder] = {}
-
-
-def _encoder(model: bytes) -> PieceEncoder:
-    """The worker's encoder for a vocabulary; its remembered words serve all tasks of the worker."""
-    key = hashlib.sha256(model).digest()
-    if key not in _encoders:
-        _encoders[key] = PieceEncoder(model)
-    return _encoders[key]
+        for word in fresh:
+            if len(word) > MEMORABLE:
+                del self.known[word]
+        return coded
 
 
 def encode_decode(docs: DataFrame, text_col: str, model_path: str, keep_ids: bool = False) -> Column:
@@ -158,7 +152,9 @@ def encode_decode(docs: DataFrame, text_col: str, model_path: str, keep_ids: boo
     fields = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if keep_ids else "")
 
     def code(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
+        model = shared.value
+        # Words that one task has met serve the next ones, until the stage ends.
+        encoder = keep_for_stage(f"pieces {hashlib.sha256(model).hexdigest()}", lambda: PieceEncoder(model))
         counts, id_sums, text_sums, ids = [], [], [], []
         for part in blocks(texts):
             for coded in encoder.encode_all([t or "" for t in part.to_pylist()]):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playbill.llm.samples import labelled_sample
+from playbill.llm.samples import held_out, labelled_sample
 from playbill.llm.words import Block, blocks, mix
 
 BUCKETS = 1 << 17
@@ -137,16 +137,15 @@ def learn_quality(
 ) -> QualityModel:
     """Fits the classifier on about ``per_class`` labelled documents of each class.
 
-    Texts beyond ``max_chars`` are left out of the sample, not cut. Labels other
+    Texts are learned whole; those beyond ``max_chars`` characters only where a class has
+    too few shorter ones, up to ``per_class`` x ``max_chars`` characters. Labels other
     than 0 and 1, rows without text and the held-out fold are not learned from.
     The bias is set to the share of good texts among all labels outside the fold.
     """
-    from playbill.llm.samples import held_out
-
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
     known = known.where(F.col("good").isin(0, 1) & ~held_out("id"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
-    sample = labelled_sample(rows, "id", "text", "good", per_class, max_chars)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = labelled_sample(rows, "id", "text", "good", per_class, max_chars, labels=known)
     good = np.array(sample["label"].to_pylist(), np.int64)
     model = fit(sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string()), good)
     everywhere = known.agg(F.avg("good")).first()[0]

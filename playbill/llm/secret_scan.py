@@ -117,7 +117,7 @@ def learn_secrets(
 ) -> crf.ChainModel:
     """Fits the tagger on about ``sample`` texts with a likely pattern find and as many without.
 
-    Texts over ``max_chars`` characters are left out of the sample, not cut.
+    Texts are learned whole; those over ``max_chars`` characters only where shorter ones are too few.
     Without any find in the sample the model tags nothing.
     """
     likely = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key).{0,6}[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")

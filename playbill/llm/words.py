@@ -12,10 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from playbill.llm.workers import keep_for_stage
+
 # Base of the polynomial hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -29,15 +30,16 @@ _NEWLINE = 10
 BLOCK_BYTES = 2 << 20
 
 
+def _powers(base: int, length: int) -> np.ndarray:
+    steps = np.full(length, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
+
+
 def _power_table(base: int, length: int) -> np.ndarray:
-    table = _powers[base]
-    if len(table) < length:
-        steps = np.full(max(length, BLOCK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        table = np.cumprod(steps)
-        if length <= BLOCK_BYTES + 1:  # the table of one very long text is not worth keeping
-            _powers[base] = table
-    return table[:length]
+    if length > BLOCK_BYTES + 1:  # the table of one very long text is not worth keeping
+        return _powers(base, length)
+    return keep_for_stage(f"powers of {base}", lambda: _powers(base, BLOCK_BYTES + 1))[:length]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -79,6 +81,10 @@ class Block:
     def n_texts(self) -> int:
         return len(self.bounds) - 1
 
+    def lowered(self) -> np.ndarray:
+        """The bytes with A-Z taken as a-z."""
+        return _LOWER[self.data]
+
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte ranges, A-Z taken as a-z; equal ranges hash alike anywhere."""
         if self._prefix is None:

@@ -1,13 +1,22 @@
-"""Makes this package importable in the Python workers of a session."""
+"""Makes this package importable in the Python workers of a session, and bounds what those keep."""
 
 from __future__ import annotations
 
 import os
 
+from collections.abc import Callable
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 import playbill
 
+T = TypeVar("T")
+_kept: dict[str, object] = {}
+_stage: int | None = None
+
 
 def share_package(spark: SparkSession) -> None:
     """Adds the folder this package was imported from to the workers' search path.
@@ -20,3 +29,21 @@ def share_package(spark: SparkSession) -> None:
     paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     if home not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
+def keep_for_stage(name: str, make: Callable[[], T]) -> T:
+    """An object that a worker makes once for all tasks of a stage.
+
+    Workers outlive the stages they serve. The first task of another stage drops
+    what was kept before, so that memory does not grow from stage to stage.
+    """
+    global _stage
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if stage != _stage:
+        _stage = stage
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
