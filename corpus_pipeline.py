@@ -19,6 +19,11 @@ from playbill.session import ensure_checkpoint_dir
 from playbill.sources.io import source_path
 
 
+#: Least mean probability of a document's language over its words. Text of a known language, also
+#: mixed with a second and a third, lies above; text in which no language stands out lies below.
+LEAST_LANGUAGE_SCORE = 0.3
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id is not among ``dropped`` (one column, ``dropped_id``)."""
     gone = sized(dropped.distinct().checkpoint())
@@ -26,34 +31,48 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that are in no language: those without text or without any letter.
+    """Stores each document's identified language in ``lang`` and drops documents that are in none.
 
-    Without a single labelled document no language can be told from another, but
-    documents without text or letters are dropped all the same.
+    Dropped are null and empty texts, texts without any letter, and those in which no
+    learned language reaches a mean probability of :data:`LEAST_LANGUAGE_SCORE`. Without
+    a single labelled document no language can be told from another; then only texts
+    without letters go. Every row is judged by itself, so repeated ids and an empty
+    table need no care.
     """
     share_package(spark)
     model = language.learn_languages(docs)
     if not model.labels:
         return docs.where(F.col("text").rlike(language.LETTER))
     found = docs.select(F.struct("*").alias("doc"), language.language_of(docs, "text", model).alias("found"))
-    return found.where(F.col("found.lang") != language.UNKNOWN).select("doc.*")
+    sure = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(sure).select(
+        *[F.col("found.lang").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns]
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Documents without words are copies of each other. Rows that repeat an id stay
+    or go together; an empty table stays empty.
+    """
     share_package(spark)
     groups = simhash.near_duplicates(docs)
     return _without(docs, groups.where("component_id != doc_id").select(F.col("doc_id").alias("dropped_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that contain an item of the benchmark."""
+    """Drops documents that contain an item of the benchmark.
+
+    Null and empty texts contain none, and an empty benchmark drops nothing. Rows
+    that repeat an id go together if one of them contains an item.
+    """
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(source_path(source_dir, "benchmark")))
     return _without(docs, leaks.select(F.col("doc_id").alias("dropped_id")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replaces every credential in the texts by a mark; all documents stay."""
+    """Replaces every credential in the texts by a mark; all documents stay, also those without text."""
     share_package(spark)
     model = secret_scan.learn_secrets(docs)
     found = docs.select(F.struct("*").alias("doc"), secret_scan.secret_spans(docs, "text", model).alias("spans"))
@@ -63,7 +82,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document, with their count and the digests of ids and decoded text."""
+    """Token ids of every document, with their count and the digests of ids and decoded text.
+
+    A null text is encoded like an empty one: as the begin and end ids alone.
+    """
     share_package(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     coded = pieces.encode_decode(docs, "text", path, keep_ids=True)
