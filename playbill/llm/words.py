@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from playbill.llm.workers import keep_for_stage
+from playbill.llm.workers import give_back, keep_for_stage
 
 # Base of the polynomial hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -27,7 +27,7 @@ _SENTENCE_END[[ord("."), ord("!"), ord("?")]] = True
 _NEWLINE = 10
 
 #: Bytes of text handled at once; one longer text makes a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def _powers(base: int, length: int) -> np.ndarray:
@@ -124,6 +124,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + max_bytes, "right")) - 1)
         yield texts.slice(at, to - at)
         at = to
+    give_back()
 
 
 def _byte_lengths(texts: pa.Array) -> np.ndarray:

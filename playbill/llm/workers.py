@@ -31,6 +31,12 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
 
 
+def give_back() -> None:
+    """Returns memory that is free inside this process to the machine, where the executor's heap needs it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def keep_for_stage(name: str, make: Callable[[], T]) -> T:
     """An object that a worker makes once for all tasks of a stage.
 
@@ -43,7 +49,7 @@ def keep_for_stage(name: str, make: Callable[[], T]) -> T:
     if stage != _stage:
         _stage = stage
         _kept.clear()
-        pa.default_memory_pool().release_unused()
+        give_back()
     if name not in _kept:
         _kept[name] = make()
     return _kept[name]
