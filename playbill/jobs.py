@@ -191,10 +191,8 @@ def load_dim_story(spark, source_dir):
 
 def load_fact_performances(spark, source_dir):
     """The performance fact, stored after its grain and key constraints pass."""
-    w = _w(spark, source_dir)
-    return _store(
-        spark, source_dir, {"fct_performances": w.fact}, lambda load: R.check_fact(spark, f"{load}/fct_performances")
-    )
+    root = f"{store_root(spark, source_dir)}/tables/fct_performances"
+    return R.read_table(spark, root, "fct_performances", R.store_fact(_w(spark, source_dir), root))
 
 
 def load_fact_participations(spark, source_dir):

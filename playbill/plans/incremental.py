@@ -8,8 +8,8 @@ combinations. An incremental load:
    keys after the current maximum, so untouched fact rows stay valid;
 2. finds affected shows: digest added, removed or changed, plus shows with a
    range at a venue id that became or stopped being a curated venue;
-3. keeps the stored fact rows of unaffected shows and computes fact rows only
-   for affected shows;
+3. computes fact rows only for affected shows and writes only the partitions
+   they lie in; the other partitions stay where an earlier load wrote them;
 4. checks constraints and publishes a complete new load, exactly like the
    full reload, so readers never see a half-merged warehouse.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from playbill.operators.keys import extend_keys
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
-from playbill.plans import fact as P
+from playbill.plans import fact_store as T
 from playbill.plans import reload as R
 from playbill.plans.warehouse import Warehouse
 
@@ -100,9 +100,7 @@ def incremental_reload(w: Warehouse, root: str) -> str:
     affected_path = f"{base}/_affected_shows"
     affected_shows(merged, digests).write.mode("overwrite").parquet(affected_path)
     affected = spark.read.parquet(affected_path)
-    kept = stored["fct_performances"].join(affected, "ShowId", "left_anti")
-    fresh_ranges = merged.keyed_ranges.join(affected, "ShowId", "left_semi")
-    fresh = P.fact_performances(P.expand_to_days(fresh_ranges))
-    return R.publish(merged, root, kept.unionByName(fresh), load_id, digests)
+    T.rewrite_shows(merged.keyed_ranges, affected, f"{root.rstrip('/')}/loads", current, load_id)
+    return R.publish(merged, root, load_id, digests)
 
 

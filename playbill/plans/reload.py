@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.plans import extract as E
+from playbill.plans import fact_store as T
 from playbill.plans import quality as Q
 from playbill.plans.fact import FACT_KEY
 from playbill.plans.warehouse import Warehouse
@@ -76,6 +77,8 @@ def read_table(spark: SparkSession, root: str, table: str, load_id: str | None =
     load_id = load_id or current_load(spark, root)
     if load_id is None:
         raise FileNotFoundError(f"no published load under {root}")
+    if table == T.FACT:
+        return T.read_fact(spark, _loads(root), load_id)
     return spark.read.parquet(f"{_loads(root)}/{load_id}/{table}")
 
 
@@ -88,8 +91,12 @@ def check_inputs(w: Warehouse) -> None:
 
 
 def check_fact(spark: SparkSession, staged_fact_path: str) -> None:
-    """Raises LoadRejected when the staged fact repeats its key or lacks a required key."""
-    fact = spark.read.parquet(staged_fact_path)
+    """Raises LoadRejected when the staged fact repeats its key or lacks a required key.
+
+    A load's own partitions are enough: those it took over were checked by the load
+    that wrote them, and a repeated key lies within one show and so within one partition.
+    """
+    fact = spark.read.schema(T.FACT_SCHEMA).parquet(staged_fact_path)
     missing = Q.fact_constraint_violations(fact).limit(1).count()
     repeats = fact.groupBy(*FACT_KEY).agg(
         F.count(F.lit(1)).alias("n")
@@ -110,7 +117,18 @@ def reload_warehouse(w: Warehouse, root: str, check=None) -> str:
     ``check``, if given, gets the load's folder before it is published and raises to reject it.
     """
     check_inputs(w)
-    return publish(w, root, w.fact, check=check)
+    load_id = new_load_id()
+    T.write_fact(w.keyed_ranges, _loads(root), load_id)
+    return publish(w, root, load_id, check=check)
+
+
+def store_fact(w: Warehouse, root: str) -> str:
+    """Stores and publishes the fact alone once its constraints pass; returns the load id."""
+    load_id = new_load_id()
+    T.write_fact(w.keyed_ranges, _loads(root), load_id)
+    check_fact(w.spark, f"{_loads(root)}/{load_id}/{T.FACT}")
+    _mark_published(w.spark, f"{_loads(root)}/{load_id}", load_id)
+    return load_id
 
 
 def _row_hash(cols) -> F.Column:
@@ -159,23 +177,17 @@ def store_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], c
 def publish(
     w: Warehouse,
     root: str,
-    fact: DataFrame,
-    load_id: str | None = None,
+    load_id: str,
     digests: DataFrame | None = None,
     check=None,
 ) -> str:
-    """Writes a complete load around ``fact`` and marks it published once every table is in place.
+    """Completes the load whose fact is already written, and marks it published once every table is in place.
 
     ``digests`` are the show digests of ``w`` if they are already stored in this load.
     ``check`` gets the finished folder before that and raises to reject it.
     """
     spark = w.spark
-    load_id = load_id or new_load_id()
     base = f"{_loads(root)}/{load_id}"
-    # The fact is staged first and checked from storage, so it is computed once.
-    # Sorting each file by day (no shuffle) lets Parquet statistics skip row
-    # groups for readers that filter on a date-key range.
-    full_refresh(fact.sortWithinPartitions("PerformanceDateKey", "ShowId"), f"{base}/fct_performances")
     check_fact(spark, f"{base}/fct_performances")
     for table, attr in STORED_TABLES.items():
         if table != "fct_performances":
