@@ -413,7 +413,7 @@ def performances_by_academic_year(spark, source_dir):
 
 
 def shows_by_category_and_year(spark, source_dir):
-    return A.shows_by_category_and_year(_w(spark, source_dir))
+    return A.shows_by_category_and_year(_ranges(spark, source_dir))
 
 
 def venue_activity_by_term(spark, source_dir):
@@ -421,11 +421,11 @@ def venue_activity_by_term(spark, source_dir):
 
 
 def society_activity_by_year(spark, source_dir):
-    return A.society_activity_by_year(_w(spark, source_dir))
+    return A.society_activity_by_year(_ranges(spark, source_dir))
 
 
 def price_summary_by_category(spark, source_dir):
-    return A.price_summary_by_category(_w(spark, source_dir))
+    return A.price_summary_by_category(_ranges(spark, source_dir, measures=True))
 
 
 def cast_size_distribution(spark, source_dir):
@@ -437,7 +437,7 @@ def weekday_timeslot_profile(spark, source_dir):
 
 
 def story_revivals(spark, source_dir):
-    return A.story_revivals(_w(spark, source_dir))
+    return A.story_revivals(_ranges(spark, source_dir))
 
 
 def freetext_venue_share_by_year(spark, source_dir):
@@ -457,7 +457,7 @@ def shows_without_performances(spark, source_dir):
 
 
 def measure_summary(spark, source_dir):
-    return A.measure_summary(_w(spark, source_dir))
+    return A.measure_summary(_ranges(spark, source_dir, measures=True))
 
 
 def participants_by_year(spark, source_dir):
@@ -480,7 +480,7 @@ def venue_curation_candidates(spark, source_dir):
 
 
 def invalid_society_references(spark, source_dir):
-    return A.invalid_society_references(_w(spark, source_dir))
+    return A.invalid_society_references(_ranges(spark, source_dir))
 
 
 def user_registrations_by_year(spark, source_dir):
@@ -500,11 +500,11 @@ def approx_price_quantiles_by_year(spark, source_dir):
 
 
 def society_coproduction_groups(spark, source_dir):
-    return A.society_coproduction_groups(_w(spark, source_dir))
+    return A.society_coproduction_groups(_ranges(spark, source_dir))
 
 
 def society_combo_usage(spark, source_dir):
-    return A.society_combo_usage(_w(spark, source_dir))
+    return A.society_combo_usage(_ranges(spark, source_dir))
 
 
 def venue_weekday_utilisation(spark, source_dir):

@@ -165,7 +165,6 @@ def combo_lists(shows: DataFrame) -> DataFrame:
 
 def society_combos(keys: DataFrame) -> DataFrame:
     """Positioned elements of every keyed list, plus the single row of the empty list."""
-    spark = keys.sparkSession
     elements = explode_json_list(
         keys.where(F.col("SocietyComboValueRaw") != EMPTY_LIST),
         "SocietyComboValueRaw",
@@ -173,10 +172,12 @@ def society_combos(keys: DataFrame) -> DataFrame:
         id_col="SocietyId",
         name_col="SocietyNameRaw",
     )
-    empty = spark.createDataFrame(
-        [(EMPTY_LIST, EMPTY_LIST_COMBO_KEY, 1, None, None)],
-        "SocietyComboValueRaw string, SocietyComboKey long, SocietyDisplaySortOrder int, "
-        "SocietyId long, SocietyNameRaw string",
+    empty = keys.where(F.col("SocietyComboValueRaw") == EMPTY_LIST).select(
+        "SocietyComboValueRaw",
+        "SocietyComboKey",
+        F.lit(1).alias("SocietyDisplaySortOrder"),
+        F.lit(None).cast("long").alias("SocietyId"),
+        F.lit(None).cast("string").alias("SocietyNameRaw"),
     )
     return empty.unionByName(
         elements.select(

@@ -30,6 +30,7 @@ from playbill.functions import dates as D
 from playbill.plans import extract as E
 from playbill.plans import fact_store as T
 from playbill.plans import quality as Q
+from playbill.plans import star as S
 from playbill.plans.fact import FACT_KEY
 from playbill.plans.warehouse import Warehouse
 from playbill.sources.io import full_refresh
@@ -145,11 +146,12 @@ def show_digests(w: Warehouse) -> DataFrame:
     """(ShowId, Digest) over everything a show's fact rows depend on."""
     shows = w.shows.select(F.col("id").alias("ShowId"), _row_hash(w.shows.columns).alias("_h"))
     ranges = E.range_core(w.ranges).groupBy("ShowId").agg(_hash_sum(E.RANGE_CORE_COLUMNS).alias("_r"))
-    credits = w.credits.groupBy(F.col("sid").alias("ShowId")).agg(_hash_sum(w.credits.columns).alias("_c"))
+    # Of credits a fact row holds only head counts. People stay out of the digest, so that no id can be guessed from it.
+    counts = w.participant_counts
     return (
         shows.join(ranges, "ShowId", "left")
-        .join(credits, "ShowId", "left")
-        .select("ShowId", _row_hash(["_h", "_r", "_c"]).alias("Digest"))
+        .join(counts, "ShowId", "left")
+        .select("ShowId", _row_hash(["_h", "_r", *[c for c in counts.columns if c != "ShowId"]]).alias("Digest"))
     )
 
 
@@ -252,6 +254,21 @@ class PublishedWarehouse(Warehouse):
     def fact(self) -> DataFrame:
         return self._stored("fct_performances")
 
+    @cached_property
+    def flat_performances(self) -> DataFrame:
+        return S.flatten_star(
+            self.fact, self.dim_date, self.dim_time, self.society_bridge, self.dim_society, self.dim_venue, self.dim_story
+        )
+
+    @cached_property
+    def show_stories(self) -> DataFrame:
+        keys = self.fact.select("ShowId", "StoryKey").distinct()
+        return keys.join(self.dim_story, "StoryKey").select("ShowId", "StoryName", "StoryAuthor", "StoryType")
+
+    @cached_property
+    def show_combos(self) -> DataFrame:
+        return self.fact.select("ShowId", "SocietyComboKey").distinct()
+
     @cached_property
     def expanded(self) -> DataFrame:
         """The stored fact with the day, time of day and venue id that reports group on."""

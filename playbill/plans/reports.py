@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from playbill.functions import calendar as C
 from playbill.functions import dates as D
 from playbill.operators.graph import connected_components
+from playbill.operators.keys import join_splitting_hot_key
 from playbill.operators.ranges import interval_days
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
-from playbill.plans.star import first_published_day
+from playbill.plans.fact import MEASURES
+from playbill.plans.star import VENUE_COLUMNS, first_published_day, members_of_combos
 
 # English weekday names, Sunday first (DayNumInWeek_SunSat order).
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -58,7 +60,7 @@ def performances_by_academic_year(days: DataFrame) -> DataFrame:
 
 def shows_by_category_and_year(w) -> DataFrame:
     """Shows and performances per cleaned story category and academic year."""
-    sy = w.fact_by_show_year.join(w.dim_story.select("StoryKey", "StoryType"), "StoryKey")
+    sy = w.fact_by_show_year.join(w.show_stories.select("ShowId", "StoryType"), "ShowId")
     return sy.groupBy(_ay_label(), "StoryType").agg(
         F.count(F.lit(1)).alias("Shows"), F.sum("Performances").cast("long").alias("Performances")
     )
@@ -141,101 +143,97 @@ def term_week_profile(w) -> DataFrame:
     return weeks.join(held, week, "left").select(*week, "FirstDate", *counts)
 
 
-def _published_show_years(w) -> DataFrame:
-    """Fact reduced per (show, year) over the rows the flat table keeps.
-
-    The flat table keeps years from the first published one, and only rows
-    whose keys all resolve through its inner joins.
-    """
-    first = D.date_key(F.lit(first_published_day()))
+def _published_shows(w) -> DataFrame:
+    """Shows that the flat table keeps, by ShowId: those with a whole story and at least one society member."""
     with_members = w.society_bridge.select("SocietyComboKey").distinct()
-    rows = (
-        w.expanded.where(F.col("PerformanceDateKey") >= first)
-        .where(F.col("StoryKey").isNotNull())
-        .join(with_members, "SocietyComboKey", "left_semi")
-    )
-    return rows
+    combos = join_splitting_hot_key(w.show_combos, with_members, "SocietyComboKey", w.empty_combo_key, "left_semi")
+    return w.show_stories.join(combos, "ShowId")
+
+
+def _published_days(w) -> DataFrame:
+    return w.expanded.where(F.col("PerformanceDateKey") >= D.date_key(F.lit(first_published_day())))
 
 
 def society_activity_by_year(w) -> DataFrame:
     """Shows and performances per society member and academic year of the flat table."""
-    per_show = _published_show_years(w).groupBy(_ay(), "ShowId", "SocietyComboKey").agg(
+    per_show = _published_days(w).groupBy(_ay(), "ShowId").agg(
         F.count_distinct("PerformanceDateTimeStamp", "VenueKey").alias("n")
     )
-    members = w.society_bridge.join(w.dim_society, "SocietyKey").select(
-        "SocietyComboKey", "SocietyId", "SocietyName"
-    )
-    joined = per_show.join(members, "SocietyComboKey")
+    members = members_of_combos(w.society_bridge, w.dim_society).select("SocietyComboKey", "SocietyId", "SocietyName")
+    shows = per_show.join(_published_shows(w).select("ShowId", "SocietyComboKey"), "ShowId")
+    joined = join_splitting_hot_key(shows, members, "SocietyComboKey", w.empty_combo_key)
     return joined.groupBy(_ay_label(), "SocietyId", "SocietyName").agg(
         F.count_distinct("ShowId").alias("Shows"), F.sum("n").cast("long").alias("Performances")
     )
 
 
-def measure_summary(w) -> DataFrame:
-    """Performances, shows, venues, societies, prices and head counts per academic year of the flat table.
+#: Columns that :func:`summarise_measures` can group by: of the day, the venue and the story.
+DAY_GROUPINGS = {
+    "AcademicYear": lambda: D.academic_year_label(D.academic_year_num("PerformanceDate")),
+    "CalendarYear": lambda: F.date_format("PerformanceDate", "yyyy"),
+    "MonthNumInCY": lambda: F.month("PerformanceDate"),
+}
+VENUE_GROUPINGS = [c for c in VENUE_COLUMNS if c != "VenueKey"]
+STORY_GROUPINGS = ["StoryName", "StoryAuthor", "StoryType"]
 
-    Repeated measures are reduced to one value per show and year first:
-    prices are averaged or bounded, head counts summed over shows.
+
+def summarise_measures(w, grouping_sets) -> DataFrame:
+    """Performances, shows, venues, societies, prices and head counts of the flat table, for each grouping set.
+
+    A set is a list of column names; the empty set gives the grand total. The fact is
+    read and reduced once for all sets. ``GroupedBy`` names the columns of a row's set,
+    since a column is NULL both where it is not grouped by and where its value is.
+
+    Measures repeat on every performance and society of a show, so they are first reduced
+    to one value per show and group: prices are averaged or bounded, head counts summed.
     """
-    # One pass over the fact, to (year, show, venue) grain; the three summaries
-    # below read the same exchange.
-    base = _published_show_years(w).groupBy(
-        _ay(),
-        "ShowId",
-        "VenueKey",
-        "SocietyComboKey",
-        "MinTicketPrice_GBP",
-        "MaxTicketPrice_GBP",
-        "CountOfCast",
-        "CountOfCrew",
-        "CountOfBand",
-    ).agg(F.count_distinct("PerformanceDateTimeStamp").alias("n"))
-    activity = base.groupBy("AcademicYearNum").agg(
+    columns = list(dict.fromkeys(c for chosen in grouping_sets for c in chosen))
+    unknown = set(columns) - {*DAY_GROUPINGS, *VENUE_GROUPINGS, *STORY_GROUPINGS}
+    if unknown:
+        raise ValueError(f"cannot group by {sorted(unknown)}")
+    sets = list(dict.fromkeys(tuple(c for c in columns if c in chosen) for chosen in grouping_sets))
+    days = [DAY_GROUPINGS[c]().alias(c) for c in columns if c in DAY_GROUPINGS]
+    base = _published_days(w).groupBy(*days, "ShowId", "VenueKey", *MEASURES).agg(
+        F.count_distinct("PerformanceDateTimeStamp").alias("n")
+    ).join(_published_shows(w), "ShowId")
+    if set(columns) & set(VENUE_GROUPINGS):
+        base = base.join(w.dim_venue, "VenueKey")
+    by = F.concat_ws(",", F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).cast("array<string>"))
+    group = ["GroupedBy", *columns]
+
+    def reduced(*per: str):
+        """Rows of every grouping set, one per group and value of ``per``."""
+        return base.groupingSets([[*chosen, *per] for chosen in sets], *columns, *per)
+
+    shows = reduced("ShowId").agg(by.alias("GroupedBy"), F.sum("n").alias("n"), *[F.max(c).alias(c) for c in MEASURES])
+    low, high = "MinTicketPrice_GBP", "MaxTicketPrice_GBP"
+    measures = shows.groupBy(*group).agg(
         F.sum("n").cast("long").alias("Performances"),
-        F.count_distinct("ShowId").alias("Shows"),
-        F.count_distinct("VenueKey").alias("Venues"),
-    )
-    per_show = base.groupBy("AcademicYearNum", "ShowId", "SocietyComboKey").agg(
-        F.max("MinTicketPrice_GBP").alias("mn"),
-        F.max("MaxTicketPrice_GBP").alias("mx"),
-        F.max("CountOfCast").alias("cast"),
-        F.max("CountOfCrew").alias("crew"),
-        F.max("CountOfBand").alias("band"),
-    )
-    measures = per_show.groupBy("AcademicYearNum").agg(
-        F.avg(F.col("mn").cast("double")).alias("AvgMinPrice"),
-        F.avg(F.col("mx").cast("double")).alias("AvgMaxPrice"),
-        F.min("mn").alias("LowestPrice"),
-        F.max("mx").alias("HighestPrice"),
-        F.sum("cast").cast("long").alias("TotalCast"),
-        F.sum("crew").cast("long").alias("TotalCrew"),
-        F.sum("band").cast("long").alias("TotalBand"),
-    )
-    societies = (
-        per_show.select("AcademicYearNum", "SocietyComboKey")
-        .distinct()
-        .join(w.society_bridge.join(w.dim_society, "SocietyKey"), "SocietyComboKey")
-        .groupBy("AcademicYearNum")
-        .agg(F.count_distinct("SocietyId").alias("Societies"))
-    )
-    return (
-        activity.join(societies, "AcademicYearNum", "left")
-        .join(measures, "AcademicYearNum")
-        .select(
-            _ay_label(),
-            "Performances",
-            "Shows",
-            "Venues",
-            F.coalesce("Societies", F.lit(0)).cast("long").alias("Societies"),
-            "AvgMinPrice",
-            "AvgMaxPrice",
-            "LowestPrice",
-            "HighestPrice",
-            "TotalCast",
-            "TotalCrew",
-            "TotalBand",
-        )
-    )
+        F.count(F.lit(1)).alias("Shows"),
+        F.avg(F.col(low).cast("double")).alias("AvgMinPrice"),
+        F.avg(F.col(high).cast("double")).alias("AvgMaxPrice"),
+        F.min(low).alias("LowestPrice"),
+        F.max(high).alias("HighestPrice"),
+        F.sum("CountOfCast").cast("long").alias("TotalCast"),
+        F.sum("CountOfCrew").cast("long").alias("TotalCrew"),
+        F.sum("CountOfBand").cast("long").alias("TotalBand"),
+    )
+    venues = reduced("VenueKey").agg(by.alias("GroupedBy")).groupBy(*group).agg(F.count(F.lit(1)).alias("Venues"))
+    members = members_of_combos(w.society_bridge, w.dim_society).select("SocietyComboKey", "SocietyId")
+    lists = reduced("SocietyComboKey").agg(by.alias("GroupedBy")).join(members, "SocietyComboKey")
+    societies = lists.groupBy(*group).agg(F.count_distinct("SocietyId").alias("Societies"))
+    # Grouping, unlike a join, also brings together groups whose columns are NULL.
+    parts = measures.unionByName(venues, allowMissingColumns=True).unionByName(societies, allowMissingColumns=True)
+    found = [
+        "Performances", "Shows", "Venues", "Societies", "AvgMinPrice", "AvgMaxPrice",
+        "LowestPrice", "HighestPrice", "TotalCast", "TotalCrew", "TotalBand",
+    ]
+    return parts.groupBy(*group).agg(*[F.max(c).alias(c) for c in found])
+
+
+def measure_summary(w) -> DataFrame:
+    """The measures of the flat table per academic year."""
+    return summarise_measures(w, [["AcademicYear"]]).drop("GroupedBy")
 
 
 # ----------------------------------------------------------------------- prices
@@ -243,10 +241,7 @@ def measure_summary(w) -> DataFrame:
 
 def _per_show(w) -> DataFrame:
     """One row per show with at least one performance, with its constant measures."""
-    stories = [c for c in w.fact_by_show_year.columns if c == "StoryKey"]
-    return w.fact_by_show_year.groupBy(
-        "ShowId", *stories, "MinTicketPrice_GBP", "MaxTicketPrice_GBP", "CountOfCast", "CountOfCrew", "CountOfBand"
-    ).agg(F.sum("Performances").alias("Performances"))
+    return w.fact_by_show_year.groupBy("ShowId", *MEASURES).agg(F.sum("Performances").alias("Performances"))
 
 
 def lower_median(values: DataFrame, group_col: str, value_col: str, out_col: str) -> DataFrame:
@@ -271,7 +266,7 @@ def lower_median(values: DataFrame, group_col: str, value_col: str, out_col: str
 
 def price_summary_by_category(w) -> DataFrame:
     """Per story category: shows, priced and free shows, average prices and the median highest price."""
-    shows = _per_show(w).join(w.dim_story.select("StoryKey", "StoryType"), "StoryKey")
+    shows = _per_show(w).join(w.show_stories.select("ShowId", "StoryType"), "ShowId")
     summary = shows.groupBy("StoryType").agg(
         F.count(F.lit(1)).alias("Shows"),
         F.count("MinTicketPrice_GBP").alias("PricedShows"),
@@ -368,15 +363,12 @@ def weekday_timeslot_profile(w) -> DataFrame:
 
 def story_revivals(w) -> DataFrame:
     """Stories staged by more than one show, with shows, performances and year span."""
-    per_story = w.fact_by_show_year.groupBy("StoryKey").agg(
+    return w.fact_by_show_year.join(w.show_stories, "ShowId").groupBy("StoryName", "StoryAuthor", "StoryType").agg(
         F.count_distinct("ShowId").alias("Shows"),
         F.sum("Performances").cast("long").alias("Performances"),
         F.min("AcademicYearNum").alias("FirstYear"),
         F.max("AcademicYearNum").alias("LastYear"),
     ).where(F.col("Shows") >= 2)
-    return per_story.join(w.dim_story, "StoryKey").select(
-        "StoryName", "StoryAuthor", "StoryType", "Shows", "Performances", "FirstYear", "LastYear"
-    )
 
 
 # --------------------------------------------------------------------- venues
@@ -499,12 +491,13 @@ def invalid_society_references(w) -> DataFrame:
 def society_combo_usage(w) -> DataFrame:
     """Per society combination: members, published shows using it and performances."""
     members = w.society_bridge.groupBy("SocietyComboKey").agg(F.count(F.lit(1)).alias("Members"))
-    shows = _show_lists(w).groupBy("SocietyComboValueRaw").agg(F.count_distinct("ShowId").alias("Shows"))
-    perfs = w.expanded.groupBy("SocietyComboKey").agg(F.count(F.lit(1)).alias("Performances"))
+    performed = w.expanded.groupBy("ShowId").agg(F.count(F.lit(1)).alias("Performances"))
+    shows = _show_lists(w).join(performed, "ShowId", "left").groupBy("SocietyComboValueRaw").agg(
+        F.count_distinct("ShowId").alias("Shows"), F.sum("Performances").alias("Performances")
+    )
     return (
         w.combo_keys.join(members, "SocietyComboKey", "left")
         .join(shows, "SocietyComboValueRaw", "left")
-        .join(perfs, "SocietyComboKey", "left")
         .select(
             "SocietyComboValueRaw",
             F.coalesce("Members", F.lit(0)).cast("long").alias("Members"),

@@ -19,11 +19,15 @@ from playbill.sources.io import read_source
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
 from playbill.plans import fact as P
+from playbill.plans import star as S
 
 
 class Warehouse:
     """Lazy star-schema plans over the sources found at ``location``."""
 
+    #: Key of the empty society list, the commonest list by far.
+    empty_combo_key = M.EMPTY_LIST_COMBO_KEY
+
     def __init__(self, spark: SparkSession, location: str, sources: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.location = location
@@ -163,7 +167,25 @@ class Warehouse:
     def price_texts(self) -> DataFrame:
         return P.price_texts(self.keyed_ranges)
 
+    @cached_property
+    def flat_performances(self) -> DataFrame:
+        """The published flat table: one row per performance and society."""
+        return S.flatten_star_from_ranges(
+            self.keyed_ranges, self.dim_date, self.dim_time, self.society_bridge,
+            self.dim_society, self.dim_venue, self.dim_story,
+        )
+
     # ---------------------------------------------------------------- derived
+    @cached_property
+    def show_stories(self) -> DataFrame:
+        """(ShowId, StoryName, StoryAuthor, StoryType) of published shows with a whole story."""
+        return M.clean_story_triple(self.shows).where(F.col("StoryName").isNotNull() & F.col("StoryType").isNotNull())
+
+    @cached_property
+    def show_combos(self) -> DataFrame:
+        """(ShowId, SocietyComboKey) of published shows with a society list."""
+        return P.combo_keys_by_show(self.shows, self.combo_keys).select("ShowId", "SocietyComboKey").dropna()
+
     @cached_property
     def fact_by_show_year(self) -> DataFrame:
         """Fact rows reduced to one row per (show, academic year) with its performance count.
@@ -188,11 +210,14 @@ class Warehouse:
 class ReportRanges(Warehouse):
     """A warehouse for reports that count performances and never show a surrogate key.
 
-    Story and combination keys are left out, and a venue's key is made from its
-    id, so no dimension is sorted or stored before the report starts. With
-    ``measures`` each range also carries its show's prices and head counts.
+    Ranges carry no story or combination key, a society list is its own key, and
+    those of venues and societies are made from their ids, so no dimension is
+    sorted or stored before the report starts. With ``measures`` each range also
+    carries its show's prices and head counts.
     """
 
+    empty_combo_key = M.EMPTY_LIST
+
     def __init__(self, spark: SparkSession, location: str, measures: bool = False, sources=None):
         super().__init__(spark, location, sources)
         self.measures = measures
@@ -203,6 +228,25 @@ class ReportRanges(Warehouse):
         members = M.venue_members(self.venues).select(F.shiftleft("VenueId", 1).alias("VenueKey"), "*")
         return M.venue_sentinel(self.spark).unionByName(members)
 
+    @cached_property
+    def dim_society(self) -> DataFrame:
+        # Above the sentinels' keys for every id, also for a negative one.
+        first, n = len(M.SOCIETY_SENTINELS) + 1, F.col("SocietyId")
+        key = F.when(n >= 0, n * 2 + first).otherwise(-n * 2 + first - 1)
+        members = M.society_members(self.societies).select(key.alias("SocietyKey"), "*")
+        return M.society_sentinels(self.spark).unionByName(members)
+
+    @cached_property
+    def combo_keys(self) -> DataFrame:
+        text = "SocietyComboValueRaw"
+        lists = M.empty_combo(self.spark).select(text).unionByName(M.combo_lists(self.shows))
+        return lists.select(text, F.col(text).alias("SocietyComboKey"))
+
+    @cached_property
+    def show_combos(self) -> DataFrame:
+        lists = X.clean_json_list("socs_list").alias("SocietyComboKey")
+        return self.authorised_shows.select(F.col("id").alias("ShowId"), lists).dropna()
+
     @cached_property
     def keyed_ranges(self) -> DataFrame:
         ranges = self.clean_ranges
