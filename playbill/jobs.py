@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.plans import curation as V
+from playbill.plans import exports as X
 from playbill.plans import extract as E
 from playbill.plans import fact as P
 from playbill.plans import people as H
@@ -23,7 +24,7 @@ from playbill.plans import quality as Q
 from playbill.plans import release as L
 from playbill.plans import reload as R
 from playbill.plans import reports as A
-from playbill.plans import star as S
+from playbill.plans import typed_societies as N
 from playbill.plans.warehouse import ReportRanges, Warehouse
 from playbill.session import warehouse_root
 
@@ -169,6 +170,18 @@ def load_dim_society(spark, source_dir):
     return _store(spark, source_dir, {"dim_society": w.dim_society, "dim_society_combo": w.society_bridge})
 
 
+def load_typed_societies(spark, source_dir):
+    """Society dimension and bridge in which every typed-in name is a member; stores both, returns the members."""
+    w = _w(spark, source_dir)
+    members = N.typed_society_members(w)
+    bridge = N.typed_society_bridge(w, members)
+    return _store(
+        spark, source_dir,
+        {"dim_society_typed": N.with_combo_counts(members, bridge), "dim_society_combo_typed": bridge},
+        lambda base: N.check_typed_societies(w, spark.read.parquet(f"{base}/dim_society_combo_typed")),
+    )
+
+
 def load_dim_venue(spark, source_dir):
     """Venue dimension with the typed-in sentinel; NULL names fail the load."""
     w = _w(spark, source_dir)
@@ -317,43 +330,49 @@ def rowcount_audit(spark, source_dir):
     return Q.rowcount_audit(_latest(spark, source_dir) or _w(spark, source_dir))
 
 
+def source_row_ledger(spark, source_dir):
+    """What became of every listing, range and credit."""
+    return Q.source_row_ledger(_w(spark, source_dir))
+
+
 # ------------------------------------------------------------------ star
 
 
 def flatten_star(spark, source_dir):
     """The published flat table: one row per performance and society from 2004/05."""
-    w = _w(spark, source_dir)
-    return S.flatten_star_from_ranges(
-        w.keyed_ranges, w.dim_date, w.dim_time, w.society_bridge, w.dim_society, w.dim_venue, w.dim_story
-    )
+    return _w(spark, source_dir).flat_performances
 
 
-def export_flat_csv(spark, source_dir):
-    """Writes the flat table as one CSV folder with a header; returns rows written."""
-    w = _w(spark, source_dir)
-    flat = S.flatten_star_from_ranges(
-        w.keyed_ranges, w.dim_date, w.dim_time, w.society_bridge, w.dim_society, w.dim_venue, w.dim_story
-    )
-    written = S.export_tables({"performances": flat}, f"{store_root(spark, source_dir)}/export")
-    return spark.createDataFrame(written, "TableName string, RowCount long")
-
-
-def export_star_tables_csv(spark, source_dir):
-    """Writes every final table as its own CSV with a header; returns rows written per table.
-
-    Exports the current load, keys as stored. Before the first load the tables are
-    built for the export, and sources that a load would reject are rejected
-    before anything is written.
-    """
+def _exportable(spark, source_dir) -> Warehouse:
+    """The current load or, before the first one, tables built from sources that a load would accept."""
     w = _latest(spark, source_dir)
     if w is None:
         w = _w(spark, source_dir)
         R.check_inputs(w)
         if not Q.grain_collisions(P.venue_resolved_days(w.clean_ranges, w.venues)).isEmpty():
             raise Q.LoadRejected("export rejected: performances share a fact key")
-    tables = {name: getattr(w, attr) for name, attr in R.STORED_TABLES.items()}
-    written = S.export_tables(tables, f"{store_root(spark, source_dir)}/export_star")
-    return spark.createDataFrame(written, "TableName string, RowCount long")
+    return w
+
+
+def export_flat_csv(spark, source_dir):
+    """Writes the flat table as a folder of CSV parts; returns rows written."""
+    tables = {"performances": _exportable(spark, source_dir).flat_performances}
+    return X.publish_export(spark, store_root(spark, source_dir), tables, one_file=False)
+
+
+def export_star_tables_csv(spark, source_dir):
+    """Writes every final table as its own CSV file; returns rows written per table."""
+    return export_chosen_tables(spark, source_dir, R.STORED_TABLES)
+
+
+def export_chosen_tables(spark, source_dir, names=tuple(X.EXPORTABLE)):
+    """Writes each named table as its own CSV file with a header; returns rows written per table.
+
+    Exports the current load, keys as stored. The files become current together, and
+    those of tables not named stay as they are.
+    """
+    tables = X.chosen_tables(_exportable(spark, source_dir), names)
+    return X.publish_export(spark, store_root(spark, source_dir), tables)
 
 
 def warehouse_reload(spark, source_dir):
@@ -474,6 +493,16 @@ def term_week_profile(spark, source_dir):
     return A.term_week_profile(_w(spark, source_dir))
 
 
+def participation_disclosure_risk(spark, source_dir):
+    """How many people share their record of shows with how many others."""
+    return H.disclosure_risk(_w(spark, source_dir))
+
+
+def society_participant_flow(spark, source_dir):
+    """How many people move from one society's show to another's, and how many stay."""
+    return H.society_flow(_ranges(spark, source_dir))
+
+
 def venue_curation_candidates(spark, source_dir):
     """Typed-in venues by use, each with the nearest curated venue."""
     return V.venue_candidates(_w(spark, source_dir))

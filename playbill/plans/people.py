@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
-from playbill.operators.keys import dense_keys
+from playbill.operators.keys import dense_keys, join_splitting_hot_key
+from playbill.operators.ranges import usable_day_count
 from playbill.plans import fact as P
 
 
@@ -76,3 +77,61 @@ def retention_by_cohort(w) -> DataFrame:
     # The whole cohort is active in its first year.
     size = F.max("People").over(Window.partitionBy("FirstYear"))
     return people.withColumn("CohortSize", size).withColumn("Share", F.col("People") / F.col("CohortSize"))
+
+
+def disclosure_risk(w) -> DataFrame:
+    """People by how many others have the same record of shows: (Entries, GroupSize, People).
+
+    A record is a person's shows and credit types, each with its number of roles: what
+    both the participation fact and a public cast list tell. Records are compared by
+    their length and two sums of 64-bit hashes, which partial aggregation adds up, so
+    someone with very many credits never fills one task.
+    """
+    entry = ["ShowId", "ParticipantType", "Roles"]
+    entries = counted_credits(w).groupBy("ParticipantId", "ShowId", "ParticipantType").agg(
+        F.count_distinct("ParticipantRoleRaw").alias("Roles")
+    )
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *entry).cast("decimal(38,0)")).alias(f"_h{seed}") for seed in (1, 2)]
+    records = entries.groupBy("ParticipantId").agg(F.count(F.lit(1)).alias("Entries"), *hashes)
+    groups = records.groupBy("Entries", "_h1", "_h2").agg(F.count(F.lit(1)).alias("GroupSize"))
+    return groups.groupBy("Entries", "GroupSize").agg(F.sum("GroupSize").cast("long").alias("People"))
+
+
+def first_performances(w) -> DataFrame:
+    """(ShowId, First): when each performed show was first on. No range is expanded for it."""
+    day = F.greatest("_start_date", F.lit(D.CALENDAR_FIRST))
+    usable = usable_day_count("_start_date", "PerformanceRangeEndDate", D.CALENDAR_FIRST, D.CALENDAR_LAST) > 0
+    return w.clean_ranges.where(usable).groupBy("ShowId").agg(
+        F.min(D.at_time_of_day(day, "PerformanceTime")).alias("First")
+    )
+
+
+def society_flow(w) -> DataFrame:
+    """Moves of people from a society's show to one of the next show's societies, and how many people made them.
+
+    A person's shows are put in order month by month, and the months are then linked, so
+    that no task sorts all shows of someone who took part in very many.
+    """
+    shows = counted_credits(w).select("ParticipantId", "ShowId").distinct().join(first_performances(w), "ShowId")
+    placed = shows.select("ParticipantId", "ShowId", "First", F.trunc("First", "month").alias("Month"))
+    month = Window.partitionBy("ParticipantId", "Month").orderBy("First", "ShowId")
+    within = placed.select("ParticipantId", F.col("ShowId").alias("FromShow"), F.lead("ShowId").over(month).alias("ToShow"))
+    place = F.struct("First", "ShowId")
+    months = placed.groupBy("ParticipantId", "Month").agg(F.min(place).alias("head"), F.max(place).alias("tail"))
+    after = F.lead("head.ShowId").over(Window.partitionBy("ParticipantId").orderBy("Month"))
+    between = months.select("ParticipantId", F.col("tail.ShowId").alias("FromShow"), after.alias("ToShow"))
+    moves = within.unionByName(between).where(F.col("ToShow").isNotNull())
+
+    combos = w.resolved_society_keys.where(F.col("ResolvedSocietyId").isNotNull())
+    members = combos.select("SocietyComboKey", "ResolvedSocietyId").distinct()
+    societies = join_splitting_hot_key(w.show_combos, members, "SocietyComboKey", w.empty_combo_key)
+
+    def of(side: str) -> DataFrame:
+        return societies.select(F.col("ShowId").alias(f"{side}Show"), F.col("ResolvedSocietyId").alias(f"{side}SocietyId"))
+
+    pairs = moves.join(of("From"), "FromShow").join(of("To"), "ToShow")
+    # First per person, so that a pair of societies that most people pass through is summed up early.
+    per_person = pairs.groupBy("FromSocietyId", "ToSocietyId", "ParticipantId").agg(F.count(F.lit(1)).alias("n"))
+    return per_person.groupBy("FromSocietyId", "ToSocietyId").agg(
+        F.sum("n").cast("long").alias("Moves"), F.count(F.lit(1)).alias("People")
+    )

@@ -9,12 +9,16 @@ result means the load may proceed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playbill.functions import dates as D
 from playbill.functions import text as X
 from playbill.operators.lists import is_json_array
 from playbill.plans import extract as E
+from playbill.plans.fact import COUNTED_CREDIT_TYPES
 
 
 def _violations(df: DataFrame, kind: str, entity, detail) -> DataFrame:
@@ -142,3 +146,84 @@ def rowcount_audit(w) -> DataFrame:
         "acts_performances": w.ranges,
         "acts_shows_people_link": w.credits,
     })
+
+
+#: What can become of a source row, in the order in which it is decided.
+OUTCOMES = {
+    "show_listings": ["unpublished", "no_performance", "loaded"],
+    "performance_ranges": [
+        "no_show", "unpublished", "repeat", "no_start", "no_end", "reversed", "outside_calendar", "loaded",
+    ],
+    "show_credits": ["no_show", "unpublished", "other_type", "no_person", "no_performance", "repeat", "loaded"],
+}
+
+
+def source_row_ledger(w) -> DataFrame:
+    """Rows of each source table by what became of them, with the least show id among them.
+
+    Ranges and credits are counted per show before they meet the shows, as all rows and
+    as rows without repeats, so one show with very many of them takes no more room than
+    any other.
+    """
+    start, end = F.col("_start"), F.col("PerformanceRangeEndDate")
+    fate = (
+        F.when(start.isNull(), "no_start")
+        .when(end.isNull(), "no_end")
+        .when(start > end, "reversed")
+        .when((end < F.lit(D.CALENDAR_FIRST)) | (start > F.lit(D.CALENDAR_LAST)), "outside_calendar")
+        .otherwise("loaded")
+    )
+    ranges = (
+        E.clean_range_columns(w.ranges).groupBy(*E.RANGE_CORE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_start", F.col("PerformanceRangeStartDateTime").cast("date"))
+        .groupBy("ShowId", fate.alias("Fate")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kept"))
+    )
+    types = [t for t, _ in COUNTED_CREDIT_TYPES]
+    kind = (
+        F.when(F.col("type").isNull() | ~F.col("type").isin(types), "other_type")
+        .when(F.col("pid").isNull(), "no_person")
+        .otherwise("loaded")
+    )
+    credits = (
+        w.credits.groupBy("sid", "pid", "type").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("sid").alias("ShowId"), kind.alias("Fate")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kept"))
+    )
+    performed = ranges.where(F.col("Fate") == "loaded").select("ShowId", F.lit(True).alias("performed"))
+    shows = w.shows.select(
+        F.col("id").alias("ShowId"), F.coalesce(F.col("authorised") == 1, F.lit(False)).alias("published")
+    ).join(performed, "ShowId", "left")
+
+    def ledger(rows: DataFrame, table: str, *entries) -> DataFrame:
+        """Counts the (outcome, rows) ``entries`` of each row of ``rows``."""
+        pairs = F.array(*[F.struct(outcome.alias("Outcome"), n.cast("long").alias("n")) for outcome, n in entries])
+        return rows.select("ShowId", F.inline(pairs)).where(F.col("n") > 0).groupBy(
+            F.lit(table).alias("SourceTable"), "Outcome"
+        ).agg(F.sum("n").alias("Rows"), F.min("ShowId").alias("FirstShowId"))
+
+    lost = F.when(F.col("published").isNull(), "no_show").when(~F.col("published"), "unpublished")
+    repeats = (F.lit("repeat"), F.when(lost.isNull(), F.col("n") - F.col("kept")))
+    once = F.when(lost.isNull(), F.col("kept")).otherwise(F.col("n"))
+    # A credit without a counted person, or of a show that was never on, is never called a repeat.
+    uncounted = F.when(F.col("Fate") != "loaded", F.col("Fate")).when(F.col("performed").isNull(), "no_performance")
+    of_credit = F.coalesce(lost, uncounted)
+    orphans = w.ranges.where(F.col("sid").isNull()).select(F.col("sid").alias("ShowId"))
+    parts = [
+        ledger(shows, "show_listings", (
+            F.when(~F.col("published"), "unpublished").when(F.col("performed").isNull(), "no_performance").otherwise("loaded"),
+            F.lit(1),
+        )),
+        ledger(ranges.join(shows, "ShowId", "left"), "performance_ranges", (F.coalesce(lost, F.col("Fate")), once), repeats),
+        ledger(orphans, "performance_ranges", (F.lit("no_show"), F.lit(1))),
+        ledger(
+            credits.join(shows, "ShowId", "left"), "show_credits",
+            (F.coalesce(of_credit, F.lit("loaded")), F.when(of_credit.isNull(), F.col("kept")).otherwise(F.col("n"))),
+            (F.lit("repeat"), F.when(of_credit.isNull(), F.col("n") - F.col("kept"))),
+        ),
+        w.spark.createDataFrame(
+            [(table, outcome, 0, None) for table, outcomes in OUTCOMES.items() for outcome in outcomes],
+            "SourceTable string, Outcome string, Rows long, FirstShowId long",
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("SourceTable", "Outcome").agg(
+        F.sum("Rows").alias("Rows"), F.min("FirstShowId").alias("FirstShowId")
+    )

@@ -11,7 +11,7 @@ from playbill.functions import dates as D
 from playbill.operators.keys import join_splitting_hot_key
 from playbill.plans import fact as P
 from playbill.plans.dimensions import EMPTY_LIST_COMBO_KEY
-from playbill.sources.io import write_csv
+from playbill.sources.io import write_csv, write_csv_file
 
 # First academic year that the published flat table covers.
 FIRST_PUBLISHED_ACADEMIC_YEAR = 2004
@@ -141,15 +141,22 @@ def flatten_star_from_ranges(
     return joined.select(*flat_columns(date_dim, time_dim))
 
 
-def export_tables(tables: dict[str, DataFrame], directory: str) -> list[tuple[str, int]]:
-    """Writes each table as ``directory/<name>`` CSV with a header; returns rows written per table.
+def export_path(directory: str, name: str, one_file: bool) -> str:
+    """Where :func:`export_tables` puts a table."""
+    return f"{directory.rstrip('/')}/{name}" + (".csv" if one_file else "")
 
-    The counts are taken with an observation during the write itself, so no
-    table is read twice.
+
+def export_tables(tables: dict[str, DataFrame], directory: str, one_file: bool = False) -> list[tuple[str, int]]:
+    """Writes each table as CSV into the new folder ``directory``; returns rows written per table.
+
+    A table becomes the folder ``<name>`` of parts, or with ``one_file`` the file
+    ``<name>.csv``. The counts are taken with an observation during the write itself,
+    so no table is read twice.
     """
     written = []
     for name, df in tables.items():
         obs = Observation(f"export_{name}")
-        write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{directory.rstrip('/')}/{name}")
+        write = write_csv_file if one_file else write_csv
+        write(df.observe(obs, F.count(F.lit(1)).alias("rows")), export_path(directory, name, one_file))
         written.append((name, int(obs.get["rows"])))
     return written

@@ -71,15 +71,37 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes ``df`` as CSV with a header row, replacing what was at ``path``.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes ``df`` to the new folder ``path`` as CSV parts, one per task, each with a header row."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
-    By default every task writes its own part file, so the export scales with
-    the cluster; ``single_file`` funnels the rows through one task and is meant
-    for small tables only.
+
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as the one new CSV file ``path``, with one header row.
+
+    Tasks write the rows as parts beside it. The parts are then joined as a stream of
+    bytes, so no task and no process ever holds the table.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    spark = df.sparkSession
+    only_field = {}
+    if len(df.columns) == 1:
+        # A record of one empty field would otherwise be an empty line, which readers skip.
+        df, only_field = df.fillna(""), {"emptyValue": '""'}
+    parts = f"{path}.parts"
+    df.write.options(**CSV_OPTIONS | {"header": "false"} | only_field).csv(parts)
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    folder = hadoop.fs.Path(parts)
+    files = folder.getFileSystem(settings)
+    found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    out = files.create(hadoop.fs.Path(path), False)
+    try:
+        out.write(bytearray((",".join(df.columns) + "\n").encode()))
+        for part in sorted(found, key=lambda p: (len(p.getName()), p.getName())):
+            hadoop.io.IOUtils.copyBytes(source := files.open(part), out, settings, False)
+            source.close()
+    finally:
+        out.close()
+    files.delete(folder, True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
