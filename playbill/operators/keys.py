@@ -103,3 +103,37 @@ def join_splitting_hot_key(
     hot = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
     return cold.unionByName(hot)
 
+
+#: Rows of one key that a task takes; a key with more is spread over several tasks.
+ROWS_PER_TASK = 250_000
+
+
+def heavy_keys(df: DataFrame, key: str, most_rows: int = ROWS_PER_TASK) -> DataFrame:
+    """(``key``, ``_pieces``): keys with more than ``most_rows`` rows, and the number of tasks to spread each over.
+
+    Only as many keys as the session has shuffle partitions are looked at, the most
+    frequent first. Any other key holds less than an average partition, so it is not
+    heavy beside the rest, and the result is always small enough to broadcast.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.where(F.col("_rows") > most_rows).orderBy(F.desc("_rows"), key).limit(partitions)
+    return top.select(key, F.ceil(F.col("_rows") / most_rows).cast("int").alias("_pieces"))
+
+
+def join_spreading_heavy_keys(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", most_rows: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Equi-join on ``key`` (``how``: inner or left) in which no key of ``many`` fills one task, whichever keys are frequent.
+
+    The heavy keys are found in ``many`` itself. Their rows are dealt out over several
+    pieces by a hash of the whole row, and the rows of ``one`` with such a key, which
+    should be few, are repeated for each piece. All other rows join as usual. Equal rows
+    share a piece, so remove repeats first if one row may occur very often.
+    """
+    heavy = F.broadcast(heavy_keys(many, key, most_rows))
+    piece = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in many.columns]), F.col("_pieces")).cast("int")
+    spread = many.join(heavy, key, "left").withColumn("_piece", F.coalesce(piece, F.lit(0))).drop("_pieces")
+    pieces = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
+    repeated = one.join(heavy, key, "left").withColumn("_piece", F.explode(pieces)).drop("_pieces")
+    return spread.join(repeated, [key, "_piece"], how).drop("_piece")

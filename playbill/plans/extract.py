@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.functions import text as X
+from playbill.operators.keys import join_spreading_heavy_keys
 from playbill.operators.lists import explode_json_list
 
 # Coordinates of the warehouse: 5 decimal places.
@@ -150,7 +151,8 @@ EXTRACT_RANGE_COLUMNS = [
 
 def extract_ranges(ranges: DataFrame, shows: DataFrame) -> DataFrame:
     """Distinct clean ranges of published shows, with their show's raw columns."""
-    return range_core(ranges).join(show_range_columns(shows), "ShowId").select(*EXTRACT_RANGE_COLUMNS)
+    joined = join_spreading_heavy_keys(range_core(ranges), show_range_columns(shows), "ShowId")
+    return joined.select(*EXTRACT_RANGE_COLUMNS)
 
 
 def extract_credits(credits: DataFrame, shows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.functions import text as X
-from playbill.operators.keys import join_splitting_hot_key
+from playbill.operators.keys import join_splitting_hot_key, join_spreading_heavy_keys
 from playbill.operators.ranges import expand_days, usable_day_count
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
@@ -168,11 +168,12 @@ def venue_keys(venue_dim: DataFrame) -> DataFrame:
 def keyed_ranges(core: DataFrame, attrs: DataFrame, venue_dim: DataFrame) -> DataFrame:
     """Clean ranges of published shows with every key and measure, before expansion.
 
-    The venue dimension is a curated list; Catalyst broadcasts it when its
-    size is under the broadcast threshold and shuffles it otherwise.
+    A show with very many ranges is spread over several tasks. The venue
+    dimension is a curated list; Catalyst broadcasts it when its size is under
+    the broadcast threshold and shuffles it otherwise.
     """
     start = F.col("PerformanceRangeStartDateTime")
-    timed = core.join(attrs, "ShowId").select(
+    timed = join_spreading_heavy_keys(core, attrs, "ShowId").select(
         "*", D.seconds_of_day(start).alias("PerformanceTime"), start.cast("date").alias("_start_date")
     )
     return with_venue_keys(timed, venue_dim)

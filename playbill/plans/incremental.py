@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playbill.operators.keys import extend_keys
@@ -27,6 +28,7 @@ from playbill.plans import extract as E
 from playbill.plans import fact_store as T
 from playbill.plans import reload as R
 from playbill.plans.warehouse import Warehouse
+from playbill.sources.tracking import changed_tables
 
 DIGESTS = R.DIGESTS
 COMBO_KEYS = R.COMBO_KEYS
@@ -83,12 +85,16 @@ def affected_shows(merged: MergedWarehouse, digests: DataFrame) -> DataFrame:
 def incremental_reload(w: Warehouse, root: str) -> str:
     """Merges the changes in ``w``'s sources into the current load under ``root``; returns the new load id.
 
-    Falls back to a full reload when nothing has been published yet.
+    Falls back to a full reload when nothing has been published yet. While no source
+    file has changed since the current load, that load stays and no source is read.
     """
     spark = w.spark
     current = R.current_load(spark, root)
     if current is None:
         return R.reload_warehouse(w, root)
+    files = w.source_files()
+    if files is not None and (before := _files_of(spark, root, current)) is not None and not changed_tables(before, files):
+        return current
     stored = {t: R.read_table(spark, root, t, current) for t in (*R.STORED_TABLES, DIGESTS, COMBO_KEYS)}
     merged = MergedWarehouse(spark, w.location, stored, w._given)
     R.check_inputs(merged)
@@ -101,6 +107,11 @@ def incremental_reload(w: Warehouse, root: str) -> str:
     affected_shows(merged, digests).write.mode("overwrite").parquet(affected_path)
     affected = spark.read.parquet(affected_path)
     T.rewrite_shows(merged.keyed_ranges, affected, f"{root.rstrip('/')}/loads", current, load_id)
-    return R.publish(merged, root, load_id, digests)
+    return R.publish(merged, root, load_id, digests, files=files)
 
 
+def _files_of(spark: SparkSession, root: str, load_id: str) -> DataFrame | None:
+    try:
+        return R.read_table(spark, root, R.SOURCE_FILES, load_id)
+    except AnalysisException:  # a load of given DataFrames lists no files
+        return None

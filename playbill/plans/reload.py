@@ -39,6 +39,8 @@ MARKER = "_published"
 # Tables that later incremental loads compare against.
 DIGESTS = "show_digests"
 COMBO_KEYS = "society_combo_keys"
+# Files that a load read, by which the next one sees whether anything changed.
+SOURCE_FILES = "source_files"
 
 # Stored table name -> Warehouse attribute holding its rows.
 STORED_TABLES = {
@@ -117,10 +119,11 @@ def reload_warehouse(w: Warehouse, root: str, check=None) -> str:
 
     ``check``, if given, gets the load's folder before it is published and raises to reject it.
     """
+    files = w.source_files()
     check_inputs(w)
     load_id = new_load_id()
     T.write_fact(w.keyed_ranges, _loads(root), load_id)
-    return publish(w, root, load_id, check=check)
+    return publish(w, root, load_id, check=check, files=files)
 
 
 def store_fact(w: Warehouse, root: str) -> str:
@@ -182,11 +185,13 @@ def publish(
     load_id: str,
     digests: DataFrame | None = None,
     check=None,
+    files: DataFrame | None = None,
 ) -> str:
     """Completes the load whose fact is already written, and marks it published once every table is in place.
 
     ``digests`` are the show digests of ``w`` if they are already stored in this load.
-    ``check`` gets the finished folder before that and raises to reject it.
+    ``check`` gets the finished folder before that and raises to reject it. ``files``
+    lists the source files as they were before the load read them.
     """
     spark = w.spark
     base = f"{_loads(root)}/{load_id}"
@@ -197,6 +202,8 @@ def publish(
     if digests is None:
         full_refresh(show_digests(w), f"{base}/{DIGESTS}")
     full_refresh(w.combo_keys, f"{base}/{COMBO_KEYS}")
+    if files is not None:
+        full_refresh(files, f"{base}/{SOURCE_FILES}")
     if check:
         check(base)
     _mark_published(spark, base, load_id)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playbill.functions import dates as D
 from playbill.functions import text as X
 from playbill.sources.io import read_source
+from playbill.sources.tracking import source_files
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
 from playbill.plans import fact as P
@@ -27,6 +28,8 @@ class Warehouse:
 
     #: Key of the empty society list, the commonest list by far.
     empty_combo_key = M.EMPTY_LIST_COMBO_KEY
+    #: Sources that stored tables depend on.
+    STAR_SOURCES = ["show_listings", "performance_ranges", "show_credits", "societies", "venues", "term_periods"]
 
     def __init__(self, spark: SparkSession, location: str, sources: dict[str, DataFrame] | None = None):
         self.spark = spark
@@ -43,6 +46,10 @@ class Warehouse:
             return self._given[name]
         return read_source(self.spark, self.location, name)
 
+    def source_files(self) -> DataFrame | None:
+        """Files of the tables that the star is made of, as they are now; None if some were given as DataFrames."""
+        return None if self._given else source_files(self.spark, self.location, self.STAR_SOURCES)
+
     # ------------------------------------------------------------------ sources
     @property
     def shows(self) -> DataFrame:

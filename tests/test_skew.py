@@ -4,6 +4,9 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
+from playbill.operators import keys as K
 from playbill.plans import star as S
 
 from tests import golden
@@ -46,3 +49,36 @@ def test_hot_list_is_broadcast(spark):
     plan = out.getvalue()
     assert "BroadcastHashJoin" in plan
     assert "Union" in plan
+
+
+def test_heavy_keys_are_found_and_spread(spark):
+    # Key 1 has a third of the rows, key 2 a few too many for one task; NULL keys match nothing.
+    many = spark.range(9000).select(
+        F.when(F.col("id") % 3 == 0, 1).when(F.col("id") < 900, 2).when(F.col("id") == 901, None)
+        .otherwise(F.col("id")).cast("long").alias("k"), "id",
+    )
+    one = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (1000, "d"), (-5, "e"), (None, "f")], "k long, name string")
+    found = {r["k"]: r["_pieces"] for r in K.heavy_keys(many, "k", 500).collect()}
+    assert found == {1: 6, 2: 2}
+    for how in ("inner", "left"):
+        spread = K.join_spreading_heavy_keys(many, one, "k", how, most_rows=500)
+        plain = many.join(one, "k", how)
+        assert spread.columns == plain.columns
+        assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_hot_show_is_split_without_adaptive_execution(spark):
+    many = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("k"), "id")
+    one = spark.range(30_000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice"))
+    before = {c: spark.conf.get(c) for c in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spread = K.join_spreading_heavy_keys(many, one, "k", most_rows=200)
+        tasks = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+        alone = [r["count"] for r in many.join(one, "k").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+    assert sum(tasks) == sum(alone) == 30_000
+    assert max(alone) > 10_000 and max(tasks) < 6_000
