@@ -3,13 +3,16 @@
 A package is a ZIP file with two stored members: ``archive/data.warc.gz``, where
 each record is a gzip member of its own, and ``indexes/index.cdx``, which gives
 every record's place. The reader parses the package's directory, ZIP64 fields
-included, finds both members inside the file, and reads single stretches of
-records from it; nothing is unpacked.
+included, finds the archives and indexes inside the file, and reads single
+stretches of records from it; nothing is unpacked. It also reads packages of other
+writers: several archives of any name, and sorted indexes with keys and times,
+compressed or not.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -17,6 +20,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -25,11 +29,16 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playbill.operators.keys import join_spreading_heavy_keys
 from playbill.session import ensure_checkpoint_dir
 
 DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
 #: Compressed bytes of records in one package, and in one stretch that a task reads at once.
 PACKAGE_BYTES, STRETCH_BYTES = 64 << 20, 4 << 20
+#: Index entries that are put in the order of their archive at once.
+SORTED_ENTRIES = 100_000
+#: Pages with one payload that a task takes; pages are large, so fewer than of other rows.
+PAGES_PER_TASK = 10_000
 _RECORD_ID = "urn:page:"
 #: Digits of base 32 as Spark's conv() writes them, and as digests are written.
 _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -60,7 +69,9 @@ def revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int =
         .agg(F.max(id_col).alias("keeper"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")
     )
-    return known.join(shared, F.col("digest") == F.col("shared_digest"), "left").select(
+    # One payload, such as an error page, may make up a third of all pages.
+    shared = shared.withColumnRenamed("shared_digest", "digest")
+    return join_spreading_heavy_keys(known, shared, "digest", "left", PAGES_PER_TASK).select(
         *known.columns, F.when(F.col("keeper") != F.col(id_col), F.col("keeper")).alias("refers_to")
     )
 
@@ -182,56 +193,116 @@ def package_members(file, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
+class _Part(io.RawIOBase):
+    """A stretch of an open file as a file of its own."""
+
+    def __init__(self, file, start: int, length: int):
+        self.file, self.at, self.end = file, start, start + length
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self.file.seek(self.at)
+        data = self.file.read(min(len(buffer), self.end - self.at))
+        buffer[: len(data)] = data
+        self.at += len(data)
+        return len(data)
+
+
+def _index_entries(file, members: dict[str, tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Start in the package and length of every record that its indexes list.
+
+    An index line ends in a JSON object with ``offset``, ``length`` and, where there are
+    several archives, ``filename``; a sort key and a time may come before it.
+    """
+    archives = {name.rsplit("/", 1)[-1]: start for name, (start, _) in members.items() if name.endswith(".warc.gz")}
+    indexes = [name for name in members if name.endswith((".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz"))]
+    if not archives or not indexes:
+        raise ValueError(f"no stored archive with an index among the members {sorted(members)}")
+    for name in indexes:
+        lines = io.BufferedReader(_Part(file, *members[name]), 1 << 20)
+        for line in gzip.GzipFile(fileobj=lines) if name.endswith(".gz") else lines:
+            at = line.find(b"{")
+            if at < 0 or line.startswith(b"!"):  # an empty line, or one about the index itself
+                continue
+            entry = json.loads(line[at:])
+            if "filename" in entry:
+                start = archives[entry["filename"].rsplit("/", 1)[-1]]
+            elif len(archives) == 1:
+                (start,) = archives.values()
+            else:
+                raise ValueError(f"{name} does not say which of {sorted(archives)} holds a record")
+            yield start + int(entry["offset"]), int(entry["length"])
+
+
 def _stretches(path: str, limit: int) -> Iterator[tuple[str, int, list[int]]]:
-    """(path, start, record lengths) of consecutive records of about ``limit`` bytes, by the package's index."""
+    """(path, start, record lengths) of consecutive records of about ``limit`` bytes, by the package's indexes."""
     store, place = _located(path)
     with store.open_input_file(place) as file:
-        members = package_members(file, file.size())
-        start, _ = members[DATA_MEMBER]
-        index_at, index_length = members[INDEX_MEMBER]
-        file.seek(index_at)
-        lengths: list[int] = []
-        at = start
-        for line in file.read(index_length).decode().splitlines():
-            entry = json.loads(line.split(" ", 1)[1])
-            if lengths and (start + entry["offset"] != at + sum(lengths) or sum(lengths) >= limit):
-                yield path, at, lengths
-                lengths = []
-            if not lengths:
-                at = start + entry["offset"]
-            lengths.append(entry["length"])
-        if lengths:
-            yield path, at, lengths
+        entries = _index_entries(file, package_members(file, file.size()))
+        # Most indexes are sorted by address; neighbours in the archive are read together all the same.
+        while some := sorted(islice(entries, SORTED_ENTRIES)):
+            start, lengths, size = some[0][0], [], 0
+            for at, length in some:
+                if lengths and (at != start + size or size >= limit):
+                    yield path, start, lengths
+                    start, lengths, size = at, [], 0
+                lengths.append(length)
+                size += length
+            yield path, start, lengths
 
 
 def _number(urn: str | None) -> int | None:
-    value = (urn or "").strip("<>").removeprefix(_RECORD_ID)
+    value = (urn or "").removeprefix(_RECORD_ID)
     return int(value) if value.lstrip("-").isdigit() else None
 
 
-def _parsed(raw: bytes) -> tuple:
-    head, _, rest = zlib.decompress(raw, wbits=31).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    kind = fields["WARC-Type"]
-    if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-        raise ValueError(f"payload of {fields['WARC-Record-ID']} differs from its digest")
-    text = payload.decode() if kind == "response" else None
-    return _number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], length, digest, kind, _number(fields.get("WARC-Refers-To")), text
+def _headers(lines: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line; the first of repeated fields counts."""
+    out: dict[str, str] = {}
+    for line in lines.decode(errors="replace").split("\r\n")[1:]:
+        name, _, value = line.partition(":")
+        out.setdefault(name.strip().lower(), value.strip())
+    return out
 
 
-_FIELDS = "record_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+def _parsed(raw: bytes) -> tuple:
+    head, _, rest = zlib.decompress(raw, wbits=31).partition(b"\r\n\r\n")
+    fields = _headers(head)
+    payload, kind = rest[: int(fields["content-length"])], fields["warc-type"]
+    uri, refers = (fields.get(name, "").strip("<>") or None for name in ("warc-record-id", "warc-refers-to"))
+    http: dict[str, str] = {}
+    if payload.startswith(b"HTTP/"):
+        top, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(top)
+    length, digest = len(payload), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if kind == "revisit":
+        length = int(http["content-length"]) if "content-length" in http else None
+    elif kind == "response":
+        own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        # Writers differ in whether a digest covers a chunked payload as sent or as joined; other hashes have a prefix.
+        if digest and ":" not in digest and digest != own and "transfer-encoding" not in http:
+            raise ValueError(f"payload of {uri} differs from its digest")
+        digest = digest or own
+    text = None if kind == "revisit" else payload.decode(errors="replace")
+    return _number(uri), fields.get("warc-target-uri"), length, digest, kind, _number(refers), uri, refers, text
+
+
+_FIELDS = (
+    "record_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+    "record_uri string, refers_to_uri string"
+)
 
 
 def read_archives(packages: DataFrame, path_col: str = "path", payloads: bool = False, stretch: int = STRETCH_BYTES) -> DataFrame:
     """One row per record of the packages: id, url, payload length and digest, type, and what a revisit refers to.
 
-    ``payloads`` adds the column ``payload``, null for revisits. Packages are
-    first listed into stretches, which then spread over all tasks. A payload
-    that differs from its digest raises an error.
+    ``record_id`` and ``refers_to`` are page ids, null in packages of other writers,
+    whose records ``record_uri`` and ``refers_to_uri`` name. ``payloads`` adds the column
+    ``payload``, null for revisits, with a mark for bytes that are not UTF-8. Packages
+    are first listed into stretches, which then spread over all tasks. A payload that
+    differs from its digest raises an error, and so does a package without an index.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +313,7 @@ def read_archives(packages: DataFrame, path_col: str = "path", payloads: bool =
                     yield pa.RecordBatch.from_arrays(columns, ["path", "start", "lengths"])
 
     names = [f.split()[0] for f in _FIELDS.split(", ")]
-    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), *[pa.string()] * 3]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +327,8 @@ def read_archives(packages: DataFrame, path_col: str = "path", payloads: bool =
                     out.append(_parsed(data[at : at + length]))
                     at += length
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), types)]
-                yield pa.RecordBatch.from_arrays(columns[: 6 + payloads], [*names, "payload"][: 6 + payloads])
+                shown = names + ["payload"] * payloads
+                yield pa.RecordBatch.from_arrays(columns[: len(shown)], shown)
 
     places = packages.select(path_col).mapInArrow(listed, "path string, start long, lengths array<long>")
     # A fixed number of tasks, about 16 MB each: the listed places are tiny, the bytes they stand for are not.
