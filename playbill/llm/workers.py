@@ -13,17 +13,23 @@ from pyspark.sql import SparkSession
 
 import playbill
 
+#: Text that the executor's JVM and a worker exchange at once. Both hold a batch several times over, outside
+#: the heap; Spark's default of 64 MB then takes hundreds of megabytes for each running task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 T = TypeVar("T")
 _kept: dict[str, object] = {}
 _stage: int | None = None
 
 
 def share_package(spark: SparkSession) -> None:
-    """Adds the folder this package was imported from to the workers' search path.
+    """Adds the folder this package was imported from to the workers' search path, and keeps their batches small.
 
     Clusters that install the package on every machine, or ship it with
-    ``--py-files``, are not affected.
+    ``--py-files``, need no such path. A batch size that the session sets itself stays.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     home = os.path.dirname(os.path.dirname(os.path.abspath(playbill.__file__)))
     environment = spark.sparkContext.environment
     paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
