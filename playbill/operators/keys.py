@@ -83,6 +83,16 @@ def extend_keys(
     return kept.unionByName(dense_keys(fresh, natural, key_col, first_key=int(top) + 1))
 
 
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Deals rows out by ``keys`` into as many partitions as the session shuffles into.
+
+    Adaptive execution joins small partitions by the bytes that were sent, which says
+    little where a task then sorts, joins and groups many short rows. It leaves a
+    partition count that is asked for as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_splitting_hot_key(
     left: DataFrame,
     right: DataFrame,

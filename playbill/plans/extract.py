@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.functions import text as X
-from playbill.operators.keys import join_spreading_heavy_keys
+from playbill.operators.keys import deal_out, join_spreading_heavy_keys
 from playbill.operators.lists import explode_json_list
 
 # Coordinates of the warehouse: 5 decimal places.
@@ -156,9 +156,14 @@ def extract_ranges(ranges: DataFrame, shows: DataFrame) -> DataFrame:
 
 
 def extract_credits(credits: DataFrame, shows: DataFrame) -> DataFrame:
-    """Credits of published shows, repeats kept, with person ids but no names."""
-    published = authorised_shows(shows).select(F.col("id").alias("sid"))
-    return credits.join(published, "sid", "left_semi").select(
+    """Credits of published shows, repeats kept, with person ids but no names.
+
+    They are short rows that callers go on to group by show and person, so they are
+    dealt out evenly. Both sides are, since Spark drops the credits' own exchange
+    where the join needs one anyway.
+    """
+    published = deal_out(authorised_shows(shows).select(F.col("id").alias("sid")), "sid")
+    return deal_out(credits, "sid").join(published, "sid", "left_semi").select(
         F.col("sid").alias("ShowId"),
         F.col("pid").alias("ParticipantId"),
         F.col("type").alias("ParticipantType"),

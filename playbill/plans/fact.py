@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.functions import text as X
-from playbill.operators.keys import join_splitting_hot_key, join_spreading_heavy_keys
+from playbill.operators.keys import deal_out, join_splitting_hot_key, join_spreading_heavy_keys
 from playbill.operators.ranges import expand_days, usable_day_count
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
@@ -202,9 +202,7 @@ def spread_before_expansion(ranges: DataFrame) -> DataFrame:
     spreads a show with very many ranges over all partitions. The shuffle
     moves ranges, several times fewer rows than the fact.
     """
-    n = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    identity = [c for c in _RANGE_IDENTITY if c in ranges.columns]
-    return ranges.repartition(n, *identity)
+    return deal_out(ranges, *[c for c in _RANGE_IDENTITY if c in ranges.columns])
 
 
 # Columns that together tell ranges apart, as far as a frame carries them.
@@ -225,6 +223,15 @@ def expand_to_days(keyed: DataFrame, spread: bool = True) -> DataFrame:
     )
 
 
+def expand_in_place(runs: DataFrame, venue_col: str) -> DataFrame:
+    """Expands runs so that all performances of a show at one venue and time of day come from one task.
+
+    Runs repeat or overlap only among those, so grouping by show, ``venue_col``,
+    ``PerformanceTime`` and ``PerformanceDate`` finds such performances without moving any.
+    """
+    return expand_to_days(deal_out(runs, "ShowId", venue_col, "PerformanceTime"), spread=False)
+
+
 def clean_ranges(core: DataFrame, shows: DataFrame) -> DataFrame:
     """Clean ranges of published shows with the start's local date and time of day."""
     published = E.authorised_shows(shows).select(F.col("id").alias("ShowId"))
