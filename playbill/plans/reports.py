@@ -24,7 +24,7 @@ from playbill.operators.keys import join_splitting_hot_key
 from playbill.operators.ranges import interval_days
 from playbill.plans import dimensions as M
 from playbill.plans import extract as E
-from playbill.plans.fact import MEASURES
+from playbill.plans.fact import COUNTED_CREDIT_TYPES, MEASURES, expand_in_place
 from playbill.plans.star import VENUE_COLUMNS, first_published_day, members_of_combos
 
 # English weekday names, Sunday first (DayNumInWeek_SunSat order).
@@ -320,19 +320,27 @@ def cast_size_distribution(w) -> DataFrame:
 
 
 def participants_by_year(w) -> DataFrame:
-    """Distinct people and shows per academic year and credit type, plus 'all' types."""
-    from playbill.plans.fact import COUNTED_CREDIT_TYPES
+    """Distinct people and shows per academic year and credit type, plus 'all' types.
 
+    The types of a person or show in a year are flags of one row, so each credit meets
+    the years once, and people and shows are counted without a distinct of their own.
+    """
     types = [t for t, _ in COUNTED_CREDIT_TYPES]
-    credits = w.extract_credits.where(
-        F.col("ParticipantType").isin(types) & F.col("ParticipantId").isNotNull()
-    ).select("ShowId", "ParticipantType", "ParticipantId").distinct()
+    credits = w.extract_credits.where(F.col("ParticipantType").isin(types) & F.col("ParticipantId").isNotNull())
+    held = [F.bool_or(F.col("ParticipantType") == t).alias(t) for t in types]
     years = w.fact_by_show_year.select("ShowId", "AcademicYearNum")
-    rows = credits.join(years, "ShowId")
-    both = rows.unionByName(rows.withColumn("ParticipantType", F.lit("all")))
-    return both.groupBy("AcademicYearNum", "ParticipantType").agg(
-        F.count_distinct("ParticipantId").alias("People"), F.count_distinct("ShowId").alias("Shows")
-    )
+
+    def counted(flagged: DataFrame, name: str) -> DataFrame:
+        counts = flagged.groupBy("AcademicYearNum").agg(
+            *[F.count_if(t).alias(t) for t in types], F.count(F.lit(1)).alias("all")
+        )
+        return counts.unpivot("AcademicYearNum", [*types, "all"], "ParticipantType", name).where(F.col(name) > 0)
+
+    people = credits.groupBy("ShowId", "ParticipantId").agg(*held).join(years, "ShowId").groupBy(
+        "ParticipantId", "AcademicYearNum"
+    ).agg(*[F.bool_or(t).alias(t) for t in types])
+    shows = credits.groupBy("ShowId").agg(*held).join(years, "ShowId")
+    return counted(people, "People").join(counted(shows, "Shows"), ["AcademicYearNum", "ParticipantType"])
 
 
 # ----------------------------------------------------------------- calendar
