@@ -134,13 +134,18 @@ def term_week_profile(w) -> DataFrame:
         ).alias("Numbering", "WeekNumInTerm"),
     )
     week = [*term, "Numbering", "WeekNumInTerm"]
-    weeks = numbered.groupBy(*week).agg(F.min("PerformanceDate").alias("FirstDate"))
-    per_day = w.performance_days.groupBy("PerformanceDate", "ShowId").agg(F.count(F.lit(1)).alias("n"))
-    held = per_day.join(numbered, "PerformanceDate").groupBy(*week).agg(
-        F.sum("n").alias("Performances"), F.count_distinct("ShowId").alias("Shows")
-    )
+    # Terms are a curated list: their weeks fit one task, and the days of these weeks a broadcast.
+    weeks = numbered.groupBy(*week).agg(F.min("PerformanceDate").alias("FirstDate")).withColumn(
+        "_week", F.row_number().over(Window.orderBy(*week))
+    )
+    days = numbered.join(weeks, week).select("PerformanceDate", "_week")
+    # Days become weeks before anything is shuffled, so a run of a week is one row and not seven.
+    per_show = w.performance_days.select("PerformanceDate", "ShowId").join(F.broadcast(days), "PerformanceDate").groupBy(
+        "_week", "ShowId"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    held = per_show.groupBy("_week").agg(F.sum("n").alias("Performances"), F.count(F.lit(1)).alias("Shows"))
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("Performances", "Shows")]
-    return weeks.join(held, week, "left").select(*week, "FirstDate", *counts)
+    return weeks.join(held, "_week", "left").select(*week, "FirstDate", *counts)
 
 
 def _published_shows(w) -> DataFrame:
