@@ -31,7 +31,7 @@ from playbill.plans import extract as E
 from playbill.plans import fact_store as T
 from playbill.plans import quality as Q
 from playbill.plans import star as S
-from playbill.plans.fact import FACT_KEY
+from playbill.plans.fact import FACT_KEY, MEASURES
 from playbill.plans.warehouse import Warehouse
 from playbill.sources.io import full_refresh
 
@@ -285,3 +285,12 @@ class PublishedWarehouse(Warehouse):
             D.date_of_key("PerformanceDateKey").alias("PerformanceDate"),
             D.seconds_of_day("PerformanceDateTimeStamp").alias("PerformanceTime"),
         )
+
+    @property
+    def runs(self) -> DataFrame:
+        """Each stored performance as a run of one day."""
+        day = F.col("PerformanceDate")
+        return self.expanded.select(
+            "ShowId", "VenueKey", "ResolvedVenueId", "PerformanceTime", *MEASURES,
+            day.alias("_start_date"), day.alias("PerformanceRangeEndDate"),
+        )

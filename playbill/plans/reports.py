@@ -198,8 +198,13 @@ def summarise_measures(w, grouping_sets) -> DataFrame:
         raise ValueError(f"cannot group by {sorted(unknown)}")
     sets = list(dict.fromkeys(tuple(c for c in columns if c in chosen) for chosen in grouping_sets))
     days = [DAY_GROUPINGS[c]().alias(c) for c in columns if c in DAY_GROUPINGS]
-    base = _published_days(w).groupBy(*days, "ShowId", "VenueKey", *MEASURES).agg(
-        F.count_distinct("PerformanceDateTimeStamp").alias("n")
+    first_day = F.lit(first_published_day())
+    kept = w.runs.where(F.col("PerformanceRangeEndDate") >= first_day).select(
+        "ShowId", "VenueKey", "PerformanceTime", "_start_date", "PerformanceRangeEndDate", *MEASURES
+    )
+    performances = expand_in_place(kept, "VenueKey").where(F.col("PerformanceDate") >= first_day)
+    base = performances.groupBy(*days, "ShowId", "VenueKey", "PerformanceTime", *MEASURES).agg(
+        F.count_distinct("PerformanceDate").alias("n")
     ).join(_published_shows(w), "ShowId")
     if set(columns) & set(VENUE_GROUPINGS):
         base = base.join(w.dim_venue, "VenueKey")

@@ -161,6 +161,11 @@ class Warehouse:
         """Clean ranges (the extract) with all keys and measures, one row per range."""
         return P.keyed_ranges(E.range_core(self.ranges), self.show_attributes, self.dim_venue)
 
+    @property
+    def runs(self) -> DataFrame:
+        """Keyed ranges that have a performance, for reports that compare or group them before they are expanded."""
+        return P.range_day_counts(self.keyed_ranges).where(F.col("_days") > 0).drop("_days")
+
     @cached_property
     def expanded(self) -> DataFrame:
         """Fact rows with the helper columns reports need (date, resolved venue id)."""
