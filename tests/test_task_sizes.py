@@ -13,11 +13,15 @@ from playbill.plans.warehouse import ReportRanges
 from tests import golden
 
 
-def _exchanges(df) -> str:
+def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
-    return "\n".join(re.findall(r"Exchange hashpartitioning\(.*", out.getvalue()))
+    return out.getvalue()
+
+
+def _exchanges(df) -> str:
+    return "\n".join(re.findall(r"Exchange hashpartitioning\(.*", _plan(df)))
 
 
 @pytest.fixture()
@@ -45,3 +49,8 @@ def test_single_performances_are_not_sent(ranges, report):
     sent = _exchanges(report(ranges))
     assert "ShowId" in sent
     assert "PerformanceDate" not in sent
+
+
+def test_texts_of_dates_are_read_once(ranges):
+    # Conditions on the dates come after the step that reads their texts.
+    assert _plan(ranges.runs).count("convert_timezone(") == 1
