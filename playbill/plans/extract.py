@@ -98,9 +98,10 @@ def range_core(ranges: DataFrame) -> DataFrame:
     The de-duplication of the extract runs here, on the range columns only:
     the show columns it also covers depend on the show id alone. Running the
     distinct before the join spreads a show with very many ranges over all
-    partitions, and the partial aggregation drops repeats before the shuffle.
+    partitions. Ranges are dealt out first, as few of them repeat: a task that
+    looked for repeats while reading would keep nearly all that it reads.
     """
-    return clean_range_columns(ranges).distinct()
+    return deal_out(clean_range_columns(ranges), *RANGE_CORE_COLUMNS).distinct()
 
 
 RANGE_CORE_COLUMNS = [

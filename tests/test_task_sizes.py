@@ -8,6 +8,7 @@ import pytest
 
 from playbill.plans import reports as A
 from playbill.plans.changes import release_changes
+from playbill.plans.extract import range_core
 from playbill.plans.warehouse import ReportRanges
 
 from tests import golden
@@ -54,3 +55,7 @@ def test_single_performances_are_not_sent(ranges, report):
 def test_texts_of_dates_are_read_once(ranges):
     # Conditions on the dates come after the step that reads their texts.
     assert _plan(ranges.runs).count("convert_timezone(") == 1
+
+
+def test_ranges_are_dealt_out_before_repeats_are_removed(spark, ranges):
+    assert range_core(ranges.ranges).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
