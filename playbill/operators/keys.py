@@ -83,14 +83,28 @@ def extend_keys(
     return kept.unionByName(dense_keys(fresh, natural, key_col, first_key=int(top) + 1))
 
 
-def deal_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Deals rows out by ``keys`` into as many partitions as the session shuffles into.
+#: Rows that a task sorts, joins or groups at a time. A key with more rows is spread over several tasks.
+ROWS_PER_TASK = 250_000
+
+
+def task_count(source: DataFrame, most_rows: int = ROWS_PER_TASK) -> int:
+    """How many tasks to deal the rows of ``source`` out to: the session's shuffle partitions, or more for a large table.
+
+    So the memory of a task does not grow with the table. The rows are counted at once,
+    which for a stored table reads no column.
+    """
+    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, -(-source.count() // most_rows))
+
+
+def deal_out(df: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Deals rows out by ``keys`` into ``tasks`` partitions, by default as many as the session shuffles into.
 
     Adaptive execution joins small partitions by the bytes that were sent, which says
     little where a task then sorts, joins and groups many short rows. It leaves a
     partition count that is asked for as it is.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def join_splitting_hot_key(
@@ -114,10 +128,6 @@ def join_splitting_hot_key(
     return cold.unionByName(hot)
 
 
-#: Rows of one key that a task takes; a key with more is spread over several tasks.
-ROWS_PER_TASK = 250_000
-
-
 def heavy_keys(df: DataFrame, key: str, most_rows: int = ROWS_PER_TASK) -> DataFrame:
     """(``key``, ``_pieces``): keys with more than ``most_rows`` rows, and the number of tasks to spread each over.
 

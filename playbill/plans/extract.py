@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.functions import text as X
-from playbill.operators.keys import deal_out, join_spreading_heavy_keys
+from playbill.operators.keys import deal_out, join_spreading_heavy_keys, task_count
 from playbill.operators.lists import explode_json_list
 
 # Coordinates of the warehouse: 5 decimal places.
@@ -101,7 +101,7 @@ def range_core(ranges: DataFrame) -> DataFrame:
     partitions. Ranges are dealt out first, as few of them repeat: a task that
     looked for repeats while reading would keep nearly all that it reads.
     """
-    return deal_out(clean_range_columns(ranges), *RANGE_CORE_COLUMNS).distinct()
+    return deal_out(clean_range_columns(ranges), *RANGE_CORE_COLUMNS, tasks=task_count(ranges)).distinct()
 
 
 RANGE_CORE_COLUMNS = [
@@ -170,8 +170,9 @@ def extract_credits(credits: DataFrame, shows: DataFrame) -> DataFrame:
     dealt out evenly. Both sides are, since Spark drops the credits' own exchange
     where the join needs one anyway.
     """
-    published = deal_out(authorised_shows(shows).select(F.col("id").alias("sid")), "sid")
-    return deal_out(credits, "sid").join(published, "sid", "left_semi").select(
+    tasks = task_count(credits)
+    published = deal_out(authorised_shows(shows).select(F.col("id").alias("sid")), "sid", tasks=tasks)
+    return deal_out(credits, "sid", tasks=tasks).join(published, "sid", "left_semi").select(
         F.col("sid").alias("ShowId"),
         F.col("pid").alias("ParticipantId"),
         F.col("type").alias("ParticipantType"),

@@ -232,9 +232,12 @@ def expand_in_place(runs: DataFrame, venue_col: str) -> DataFrame:
     return expand_to_days(deal_out(runs, "ShowId", venue_col, "PerformanceTime"), spread=False)
 
 
-def clean_ranges(core: DataFrame, shows: DataFrame) -> DataFrame:
-    """Clean ranges of published shows with the start's local date and time of day."""
-    published = E.authorised_shows(shows).select(F.col("id").alias("ShowId"))
+def clean_ranges(core: DataFrame, shows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Clean ranges of published shows with the start's local date and time of day.
+
+    The shows are dealt out over ``tasks``, and the ranges follow them where they are joined by a shuffle.
+    """
+    published = deal_out(E.authorised_shows(shows).select(F.col("id").alias("ShowId")), "ShowId", tasks=tasks)
     start = F.col("PerformanceRangeStartDateTime")
     return core.join(published, "ShowId", "left_semi").select(
         "*",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
 from playbill.functions import text as X
+from playbill.operators.keys import task_count
 from playbill.sources.io import read_source
 from playbill.sources.tracking import source_files
 from playbill.plans import dimensions as M
@@ -149,7 +150,7 @@ class Warehouse:
     @cached_property
     def clean_ranges(self) -> DataFrame:
         """Clean ranges of published shows without any dimension lookup."""
-        return P.clean_ranges(E.range_core(self.ranges), self.shows)
+        return P.clean_ranges(E.range_core(self.ranges), self.shows, task_count(self.ranges))
 
     @cached_property
     def performance_days(self) -> DataFrame:

@@ -5,10 +5,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from playbill.operators.keys import ROWS_PER_TASK
 from playbill.plans import reports as A
 from playbill.plans.changes import release_changes
-from playbill.plans.extract import range_core
+from playbill.plans.extract import extract_credits, range_core
 from playbill.plans.warehouse import ReportRanges
 
 from tests import golden
@@ -59,3 +61,14 @@ def test_texts_of_dates_are_read_once(ranges):
 
 def test_ranges_are_dealt_out_before_repeats_are_removed(spark, ranges):
     assert range_core(ranges.ranges).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_large_tables_are_dealt_out_over_more_tasks(spark, ranges):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    many = spark.range(partitions * ROWS_PER_TASK + 1).select(F.col("id").alias("sid"))
+
+    def as_large(table):
+        return many.select("sid", *[F.lit(None).cast(kind).alias(c) for c, kind in table.dtypes if c != "sid"])
+
+    for plan in (range_core(as_large(ranges.ranges)), extract_credits(as_large(ranges.credits), ranges.shows)):
+        assert f", {partitions + 1}), REPARTITION_BY_NUM" in _exchanges(plan)
