@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playbill.functions import dates as D
-from playbill.operators.keys import dense_keys, join_splitting_hot_key
+from playbill.operators.keys import deal_out, dense_keys, join_splitting_hot_key, task_count
 from playbill.operators.ranges import usable_day_count
 from playbill.plans import fact as P
 
@@ -110,14 +110,18 @@ def society_flow(w) -> DataFrame:
     """Moves of people from a society's show to one of the next show's societies, and how many people made them.
 
     A person's shows are put in order month by month, and the months are then linked, so
-    that no task sorts all shows of someone who took part in very many.
+    that no task sorts all shows of someone who took part in very many. Each step deals
+    its rows out over as many tasks as the credits need.
     """
+    tasks = task_count(w.credits)
     shows = counted_credits(w).select("ParticipantId", "ShowId").distinct().join(first_performances(w), "ShowId")
     placed = shows.select("ParticipantId", "ShowId", "First", F.trunc("First", "month").alias("Month"))
+    placed = deal_out(placed, "ParticipantId", "Month", tasks=tasks)
     month = Window.partitionBy("ParticipantId", "Month").orderBy("First", "ShowId")
     within = placed.select("ParticipantId", F.col("ShowId").alias("FromShow"), F.lead("ShowId").over(month).alias("ToShow"))
     place = F.struct("First", "ShowId")
     months = placed.groupBy("ParticipantId", "Month").agg(F.min(place).alias("head"), F.max(place).alias("tail"))
+    months = deal_out(months, "ParticipantId", tasks=tasks)
     after = F.lead("head.ShowId").over(Window.partitionBy("ParticipantId").orderBy("Month"))
     between = months.select("ParticipantId", F.col("tail.ShowId").alias("FromShow"), after.alias("ToShow"))
     moves = within.unionByName(between).where(F.col("ToShow").isNotNull())
@@ -129,7 +133,9 @@ def society_flow(w) -> DataFrame:
     def of(side: str) -> DataFrame:
         return societies.select(F.col("ShowId").alias(f"{side}Show"), F.col("ResolvedSocietyId").alias(f"{side}SocietyId"))
 
-    pairs = moves.join(of("From"), "FromShow").join(of("To"), "ToShow")
+    left = deal_out(moves, "FromShow", tasks=tasks).join(of("From"), "FromShow")
+    pairs = deal_out(left, "ToShow", tasks=tasks).join(of("To"), "ToShow")
+    pairs = deal_out(pairs, "FromSocietyId", "ToSocietyId", "ParticipantId", tasks=tasks)
     # First per person, so that a pair of societies that most people pass through is summed up early.
     per_person = pairs.groupBy("FromSocietyId", "ToSocietyId", "ParticipantId").agg(F.count(F.lit(1)).alias("n"))
     return per_person.groupBy("FromSocietyId", "ToSocietyId").agg(

@@ -11,6 +11,7 @@ from playbill.operators.keys import ROWS_PER_TASK
 from playbill.plans import reports as A
 from playbill.plans.changes import release_changes
 from playbill.plans.extract import extract_credits, range_core
+from playbill.plans.people import society_flow
 from playbill.plans.warehouse import ReportRanges
 
 from tests import golden
@@ -72,3 +73,9 @@ def test_large_tables_are_dealt_out_over_more_tasks(spark, ranges):
 
     for plan in (range_core(as_large(ranges.ranges)), extract_credits(as_large(ranges.credits), ranges.shows)):
         assert f", {partitions + 1}), REPARTITION_BY_NUM" in _exchanges(plan)
+
+
+def test_people_stay_dealt_out_while_their_shows_are_put_in_order(ranges):
+    sent = [line for line in _exchanges(society_flow(ranges)).splitlines() if "ParticipantId" in line]
+    assert len(sent) > 2
+    assert all("REPARTITION_BY_NUM" in line for line in sent)
